@@ -39,6 +39,12 @@ def fill_gaps(df: DataFrame, value: str = "price", keys=(M, "asset"), order: str
     return df.withColumn(value, filled)
 
 
+def fill_forward(df: DataFrame, value: str = "price", keys=(M, "asset"), order: str = "ts") -> DataFrame:
+    """A null takes the latest earlier non-null value of its series; leading nulls stay."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumn(value, F.last(value, ignorenulls=True).over(w))
+
+
 def simple_returns(aligned: DataFrame, fill: bool = True) -> DataFrame:
     """price / previous price - 1 per (market, asset) in ts order.
 

@@ -71,7 +71,7 @@ def normalize_prices(snaps: DataFrame) -> DataFrame:
         F.col("ingested_at").cast("timestamp").alias("ingested_at"))
 
 
-def _typed(snaps: DataFrame) -> DataFrame:
+def typed_rows(snaps: DataFrame) -> DataFrame:
     """Normalised rows with a validated price: null, NaN and negative become null."""
     norm = normalize_prices(snaps)
     return norm.withColumn("price", F.when(F.col("price") >= 0, F.col("price")))
@@ -102,7 +102,7 @@ def clean_snapshots(snaps: DataFrame) -> DataFrame:
     downstream run without another exchange.
     """
     check_schema(snaps, SNAPSHOT_COLUMNS)
-    typed = _typed(snaps).where(F.col("ts").isNotNull())
+    typed = typed_rows(snaps).where(F.col("ts").isNotNull())
     return pick_latest(typed.repartition("market_id")).select(*CLEAN_COLUMNS)
 
 
@@ -115,7 +115,7 @@ def merge_snapshot_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     a maximum.
     """
     check_schema(batch, SNAPSHOT_COLUMNS)
-    incoming = _typed(batch).where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
+    incoming = typed_rows(batch).where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
     both = existing.select(*CLEAN_COLUMNS).unionByName(incoming)
     return pick_latest(both.repartition("market_id")).select(*CLEAN_COLUMNS)
 
