@@ -250,7 +250,7 @@ def stress_correlation_increase(spark: SparkSession, tables: str) -> DataFrame:
 # -- features and classification -----------------------------------------
 
 def _series(spark, tables):
-    rets = _returns(spark, tables)
+    rets = storage.materialize(_returns(spark, tables))
     return rets, chain.rolling(rets), chain.ewma(rets)
 
 
@@ -273,8 +273,8 @@ def correlation_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def _labelled(spark, tables):
     rets, rolling, ewma = _series(spark, tables)
-    feats = chain.feature_table(rolling, ewma)
-    periods = chain.timeline(chain.flags(rets))
+    feats = storage.materialize(chain.feature_table(rolling, ewma))
+    periods = storage.materialize(chain.timeline(chain.flags(rets)))
     return feats, periods
 
 

@@ -6,11 +6,12 @@ Per-asset files: ``<root>/<market_id>/<asset>.csv`` with the header
 a file whose header differs an error, and a requested file that does not
 exist is an error too.
 
-Wide layouts hold one file per market whose columns depend on the market
+Wide layouts hold one folder per market whose columns depend on the market
 (its assets).  Spark's CSV writer needs one schema for all files, so each
-market's lines, header first, are rendered with built-in string functions
-and written as text partitioned by ``market_id``; the reader pairs every
-data line with its own file's header.  Doubles are written with Spark's
+market's lines and its single header line are rendered with built-in string
+functions and written as text partitioned by ``market_id``; the reader pairs
+every data line with the header of its market folder, so it does not depend
+on which file of the folder a line landed in.  Doubles are written with Spark's
 exact decimal form, so they read back bit for bit.
 """
 
@@ -87,16 +88,15 @@ def read_wide(spark: SparkSession, root: str, id_columns: int = 1) -> DataFrame:
 
     The first ``id_columns`` fields after the day are row keys; ``key`` holds
     the first of them (or null when there is none).  Each line is split and
-    paired with the header of its own file; empty cells become null.
+    paired with the header of its market folder; empty cells become null.
     """
-    lines = (spark.read.text(root)
-             .select(M, F.col("_metadata.file_path").alias("_file"), F.split("value", ",", -1).alias("_f")))
+    lines = spark.read.text(root).select(M, F.split("value", ",", -1).alias("_f"))
     is_header = F.col("_f")[0] == DAY
-    headers = lines.where(is_header).select("_file", F.col("_f").alias("_h"))
+    headers = lines.where(is_header).select(M, F.col("_f").alias("_h")).distinct()
     data = lines.where(~is_header)
-    skip = 1 + id_columns - 1
+    skip = id_columns
     key = F.col("_f")[1] if id_columns > 1 else F.lit(None).cast("string")
-    joined = data.join(headers, "_file").select(
+    joined = data.join(headers, M).select(
         M, parse_snap_day(F.col("_f")[0]).alias("ts"), key.alias("key"),
         F.arrays_zip(F.slice("_h", skip + 1, 1 << 20).alias("name"),
                      F.slice("_f", skip + 1, 1 << 20).alias("cell")).alias("_z"))
@@ -113,15 +113,14 @@ def read_wide_panel(spark: SparkSession, root: str) -> DataFrame:
 def read_matrix_series(spark: SparkSession, root: str) -> DataFrame:
     """A correlation matrix series, stacked (day, asset_a, assets...) or flat (day, columns...).
 
-    Each file's own header decides its layout: a second column named
+    Each market folder's header decides its layout: a second column named
     ``asset_a`` means stacked; otherwise every column after the day is a
     value column and ``asset_a`` is null.  Non-numeric cells read as null.
     """
-    lines = spark.read.text(root).select(M, F.col("_metadata.file_path").alias("_file"),
-                                         F.split("value", ",", -1).alias("_f"))
+    lines = spark.read.text(root).select(M, F.split("value", ",", -1).alias("_f"))
     headers = lines.where(F.col("_f")[0] == DAY).select(
-        "_file", F.col("_f").alias("_h"), (F.col("_f")[1] == "asset_a").alias("_stacked"))
-    data = lines.where(F.col("_f")[0] != DAY).join(headers, "_file")
+        M, F.col("_f").alias("_h"), (F.col("_f")[1] == "asset_a").alias("_stacked")).distinct()
+    data = lines.where(F.col("_f")[0] != DAY).join(headers, M)
     start = F.when(F.col("_stacked"), 3).otherwise(2)
     zipped = F.arrays_zip(F.slice("_h", start, 1 << 20).alias("name"), F.slice("_f", start, 1 << 20).alias("cell"))
     out = data.select(M, parse_snap_day(F.col("_f")[0]).alias("ts"),
