@@ -150,7 +150,19 @@ def train_forests(split: DataFrame, weights: DataFrame, n_trees: int = 100, seed
     """
     rows = (split.join(weights.select(M, "ts", "weight"), [M, "ts"], "left")
             .select(M, "ts", "label", "split", "weight", *FEATURES))
-    return rows.groupBy(M).applyInPandas(_forest_group(n_trees, seed), FOREST_OUTPUT)
+    spread = rows.repartition(training_partitions(rows.sparkSession), M)
+    return spread.groupBy(M).applyInPandas(_forest_group(n_trees, seed), FOREST_OUTPUT)
+
+
+def training_partitions(spark) -> int:
+    """Partitions for CPU-heavy per-market groups.
+
+    The input of a grouped fit is small in bytes but costly per group, so
+    adaptive execution would coalesce it into very few tasks; a fixed count
+    (which it leaves alone) keeps every core busy.
+    """
+    return max(spark.sparkContext.defaultParallelism * 2,
+               int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def scores_of(trained: DataFrame) -> DataFrame:

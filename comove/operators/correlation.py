@@ -35,11 +35,16 @@ BLOCK_WEIGHT_RATIO = 1e-17
 
 
 def mirror(upper: DataFrame, keys: list[str], value: str = "corr") -> DataFrame:
-    """From rows with ``asset_a <= asset_b`` to every ordered pair."""
-    cols = keys + ["asset_a", "asset_b", value]
-    swapped = (upper.where(F.col("asset_a") != F.col("asset_b"))
-               .select(*keys, F.col("asset_b").alias("asset_a"), F.col("asset_a").alias("asset_b"), value))
-    return upper.select(*cols).unionByName(swapped.select(*cols))
+    """From rows with ``asset_a <= asset_b`` to every ordered pair.
+
+    Each off-diagonal row is exploded into itself and its swap, so the plan
+    that produced ``upper`` runs once (a union would run it twice).
+    """
+    a, b = F.col("asset_a"), F.col("asset_b")
+    same = F.struct(a.alias("x"), b.alias("y"))
+    cells = F.when(a == b, F.array(same)).otherwise(F.array(same, F.struct(b.alias("x"), a.alias("y"))))
+    return (upper.select(*keys, value, F.explode(cells).alias("_c"))
+            .select(*keys, F.col("_c.x").alias("asset_a"), F.col("_c.y").alias("asset_b"), value))
 
 
 def pair_join(left: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:

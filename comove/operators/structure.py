@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.columns import capitalize
+from comove.operators.classify import training_partitions
 from comove.operators.correlation import mirror, pair_join
 
 M = "market_id"
@@ -25,6 +26,11 @@ LABEL_OUTPUT = "market_id long, k int, asset string, cluster int"
 MAP_OUTPUT = "market_id long, asset string, dim1 double, dim2 double, stress_start double, stress_end double"
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread per-market groups over a fixed number of tasks before a grouped solve."""
+    return df.repartition(training_partitions(df.sparkSession), M)
+
+
 def covariance_cells(returns: DataFrame) -> DataFrame:
     """Sample covariance of every ordered asset pair, plus each market's day count."""
     r = returns.select(M, "ts", "asset", "ret")
@@ -139,14 +145,14 @@ def _kmeans_group(ks, n_init: int, seed: int):
 
 def kmeans_clusters(matrix: DataFrame, k: int = 2, n_init: int = 10, seed: int = 42) -> DataFrame:
     """Cluster assets by their correlation-matrix rows; ``k`` capped at the asset count."""
-    labels = matrix.groupBy(M).applyInPandas(
+    labels = _spread(matrix).groupBy(M).applyInPandas(
         _kmeans_group(lambda n: [min(k, n)], n_init, seed), LABEL_OUTPUT)
     return labels.select(M, "asset", "cluster")
 
 
 def kmeans_sweep(matrix: DataFrame, max_k: int = 6, n_init: int = 10, seed: int = 42) -> DataFrame:
     """Labels for every k from 2 to min(max_k, assets - 1)."""
-    return matrix.groupBy(M).applyInPandas(
+    return _spread(matrix).groupBy(M).applyInPandas(
         _kmeans_group(lambda n: list(range(2, min(max_k, n - 1) + 1)), n_init, seed), LABEL_OUTPUT)
 
 
@@ -230,7 +236,7 @@ def mds_map(distances: DataFrame, seed: int = 42) -> DataFrame:
 
     Also returns the raw stress at the seeded start and at the end.
     """
-    return distances.groupBy(M).applyInPandas(_mds_group(seed), MAP_OUTPUT)
+    return _spread(distances).groupBy(M).applyInPandas(_mds_group(seed), MAP_OUTPUT)
 
 
 def cluster_members(labels: DataFrame, assets: DataFrame) -> DataFrame:

@@ -96,6 +96,11 @@ def _returns(spark, tables):
     return chain.returns(spark, tables)
 
 
+def _returns_once(spark, tables):
+    """Returns computed once and checkpointed, for queries that read them more than once."""
+    return storage.materialize(chain.returns(spark, tables))
+
+
 # -- statistics --------------------------------------------------------------
 
 def summary_statistics(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,7 +211,7 @@ def regime_timeline(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def regime_returns(spark: SparkSession, tables: str) -> DataFrame:
-    rets = _returns(spark, tables)
+    rets = _returns_once(spark, tables)
     return reg_ops.regime_returns(rets, chain.flags(rets))
 
 
@@ -228,20 +233,20 @@ def correlation_difference(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def regime_summary(spark: SparkSession, tables: str) -> DataFrame:
-    rets = _returns(spark, tables)
+    rets = _returns_once(spark, tables)
     return chain.regime_summary(rets, chain.flags(rets))
 
 
 def stress_correlation_increase(spark: SparkSession, tables: str) -> DataFrame:
     """Markets ranked by how much their mean correlation rises on stress days."""
-    rets = _returns(spark, tables)
-    flags = chain.flags(rets)
+    rets = _returns_once(spark, tables)
+    flags = storage.materialize(chain.flags(rets))
     summary = chain.regime_summary(rets, flags)
     counts = (flags.where(F.col("downside_vol").isNotNull()).groupBy(M)
               .agg(F.count_if(F.col("is_stress")).alias("s"), F.count_if(~F.col("is_stress")).alias("n"))
               .where((F.col("s") > 0) & (F.col("n") > 0)).select(M))
     markets = snap_ops.read_table(spark, tables, "markets").select(M, "market_name", "quote_ccy")
-    rows = summary.join(counts, M, "left_semi").join(markets, M)
+    rows = storage.materialize(summary.join(counts, M, "left_semi").join(markets, M))
     ranked = global_rank(rows, [F.col("increase").desc(), F.col(M).asc()], "rank")
     return ranked.select(M, "market_name", "quote_ccy", "normal_corr", "stress_corr", "increase",
                          F.col("rank").cast("int").alias("rank"))
@@ -250,7 +255,7 @@ def stress_correlation_increase(spark: SparkSession, tables: str) -> DataFrame:
 # -- features and classification -----------------------------------------
 
 def _series(spark, tables):
-    rets = storage.materialize(_returns(spark, tables))
+    rets = _returns_once(spark, tables)
     return rets, chain.rolling(rets), chain.ewma(rets)
 
 
@@ -376,7 +381,7 @@ def mds_embedding(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, tables: str) -> DataFrame:
-    rets = _returns(spark, tables)
+    rets = _returns_once(spark, tables)
     labels = chain.cluster_labels(corr_ops.correlation_matrix(rets))
     assets = corr_ops.mean_pair_correlation(chain.rolling(rets)).select(M, F.col("asset_a").alias("asset"))
     return structure.cluster_members(labels, assets)
