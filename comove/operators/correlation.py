@@ -6,6 +6,10 @@ and the diagonal.  Pair statistics are computed once per unordered pair
 symmetric and the pair work is halved.  The diagonal is 1.0 wherever the
 asset's variance is positive.
 
+Pairs are generated per market day from an array of that day's assets, so
+with input hash-partitioned by ``market_id`` the per-asset windows, the
+pair generation and the per-pair windows all run without another shuffle.
+
 Rolling and exponentially weighted series avoid sliding-frame aggregates,
 which Spark re-evaluates over the whole frame for every row.  Instead each
 asset's returns are centred on their mean and turned into running sums; a
@@ -47,14 +51,27 @@ def mirror(upper: DataFrame, keys: list[str], value: str = "corr") -> DataFrame:
             .select(*keys, F.col("_c.x").alias("asset_a"), F.col("_c.y").alias("asset_b"), value))
 
 
-def pair_join(left: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
-    """Join an asset-level table with itself on ``keys`` for pairs a <= b.
+def pair_join(left: DataFrame, keys: list[str], payload: list[str],
+              day_aggs: list[F.Column] | None = None) -> DataFrame:
+    """Pairs a <= b of an asset-level table that share ``keys`` (a market day).
 
-    Columns of the first asset get suffix ``_a``, of the second ``_b``.
+    The asset rows of each key are collected into one array (a market has a
+    few dozen assets at most) and every pair is generated from it in place.
+    Grouping by keys that start with ``market_id`` keeps a market-partitioned
+    input where it is, so the later per-pair windows need no shuffle of the
+    pair rows.  ``day_aggs`` are extra aggregates of the key group, carried on
+    every pair row.  Columns of the first asset get suffix ``_a``, of the
+    second ``_b``.
     """
-    a = left.select(*keys, F.col("asset").alias("asset_a"), *[F.col(c).alias(c + "_a") for c in payload])
-    b = left.select(*keys, F.col("asset").alias("asset_b"), *[F.col(c).alias(c + "_b") for c in payload])
-    return a.join(b, keys).where(F.col("asset_a") <= F.col("asset_b"))
+    fields = ["asset"] + list(payload)
+    grouped = left.groupBy(*keys).agg(F.collect_list(F.struct(*fields)).alias("_xs"), *(day_aggs or []))
+    extra = [c for c in grouped.columns if c not in keys and c != "_xs"]
+
+    def with_partners(p):
+        partners = F.filter("_xs", lambda q: q["asset"] >= p["asset"])
+        return F.transform(partners, lambda q: F.struct(*[p[f].alias(f + "_a") for f in fields],
+                                                         *[q[f].alias(f + "_b") for f in fields]))
+    return grouped.select(*keys, *extra, F.inline(F.flatten(F.transform("_xs", with_partners))))
 
 
 def correlation_matrix(returns: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -87,12 +104,6 @@ def _asset_running(returns: DataFrame, window: int) -> DataFrame:
             .withColumn("sx", F.col("px") - F.coalesce(F.lag("px", window).over(w), F.lit(0.0))))
 
 
-def _complete_days(asset_rows: DataFrame, ok: F.Column) -> DataFrame:
-    """(market, day) on which ``ok`` holds for every asset of the market."""
-    return (asset_rows.groupBy(M, "ts").agg(F.min(F.when(ok, 1).otherwise(0)).alias("_ok"))
-            .where(F.col("_ok") == 1).select(M, "ts"))
-
-
 def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
     """Pearson matrix over the last ``window`` return rows of each market.
 
@@ -102,8 +113,8 @@ def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
     the returns table is.
     """
     assets = _asset_running(returns, window)
-    valid_days = _complete_days(assets, (F.col("rn") >= window) & (F.col("sd") > 0))
-    pairs = pair_join(assets, [M, "ts"], ["x", "sd", "sx"])
+    ok = (F.col("rn") >= window) & (F.col("sd") > 0)
+    pairs = pair_join(assets, [M, "ts"], ["x", "sd", "sx"], [F.min(F.when(ok, 1).otherwise(0)).alias("_ok")])
     w = Window.partitionBy(M, "asset_a", "asset_b").orderBy("ts")
     pxy = F.sum(F.col("x_a") * F.col("x_b")).over(w.rowsBetween(UNBOUNDED, 0))
     sxy = F.col("pxy") - F.coalesce(F.lag("pxy", window).over(w), F.lit(0.0))
@@ -111,7 +122,7 @@ def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
     corr = F.when(F.col("asset_a") == F.col("asset_b"), F.lit(1.0)).otherwise(
         guarded_corr(cov, F.col("sd_a"), F.col("sd_b")))
     upper = (pairs.withColumn("pxy", pxy).withColumn("sxy", sxy)
-             .join(valid_days, [M, "ts"], "left_semi")
+             .where(F.col("_ok") == 1)
              .select(M, "ts", "asset_a", "asset_b", corr.alias("corr")))
     return mirror(upper, [M, "ts"])
 
@@ -151,18 +162,15 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
               .withColumn("mxx", F.col("sxx") / F.col("sw"))
               .withColumn("var", F.col("mxx") - F.col("mx") * F.col("mx")))
     positive = F.col("var") > F.lit(VARIANCE_TOLERANCE) * F.col("mxx")
-    own = assets.where(F.col("blk") == F.col("home"))
-    valid_days = _complete_days(own, positive)
-    pairs = pair_join(assets.withColumn("ok", positive), [M, "ts", "blk"],
-                      ["x", "wt", "sw", "mx", "var", "ok", "home"])
+    pairs = pair_join(assets, [M, "ts", "blk"], ["x", "wt", "sw", "mx", "var", "home"],
+                      [F.min(F.when(positive, 1).otherwise(0)).alias("_ok")])
     wp = Window.partitionBy(M, "asset_a", "asset_b", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)
     sxy = F.sum(F.col("wt_a") * F.col("x_a") * F.col("x_b")).over(wp)
     cov = F.col("sxy") / F.col("sw_a") - F.col("mx_a") * F.col("mx_b")
     corr = F.when(F.col("asset_a") == F.col("asset_b"), F.lit(1.0)).otherwise(
         clamp_unit(cov / F.sqrt(F.col("var_a") * F.col("var_b"))))
     upper = (pairs.withColumn("sxy", sxy)
-             .where(F.col("blk") == F.col("home_a"))
-             .join(valid_days, [M, "ts"], "left_semi")
+             .where((F.col("blk") == F.col("home_a")) & (F.col("_ok") == 1))
              .select(M, "ts", "asset_a", "asset_b", corr.alias("corr")))
     return mirror(upper, [M, "ts"])
 
