@@ -147,12 +147,17 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
     lam = 1.0 - 2.0 / (span + 1.0)
     size = ewma_block_size(span)
     w_asset = Window.partitionBy(M, "asset").orderBy("ts")
+    whole = Window.partitionBy(M, "asset")
     base = (returns.select(M, "ts", "asset", "ret")
-            .withColumn("x", F.col("ret") - F.avg("ret").over(Window.partitionBy(M, "asset")))
+            .withColumn("x", F.col("ret") - F.avg("ret").over(whole))
+            .withColumn("_last", F.floor((F.count(F.lit(1)).over(whole) - 1) / size))
             .withColumn("rn", F.row_number().over(w_asset) - 1))
     home = F.floor(F.col("rn") / size)
+    # A row is copied into the next block only when that block has rows of its own.
+    blocks = F.when(F.col("home") < F.col("_last"), F.array(F.col("home"), F.col("home") + 1)).otherwise(
+        F.array(F.col("home")))
     rows = (base.withColumn("home", home)
-            .withColumn("blk", F.explode(F.array(F.col("home"), F.col("home") + 1)))
+            .withColumn("blk", F.explode(blocks))
             .withColumn("wt", F.pow(F.lit(lam), F.col("blk") * size - F.col("rn"))))
     wb = Window.partitionBy(M, "asset", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)
     assets = (rows.withColumn("sw", F.sum("wt").over(wb))

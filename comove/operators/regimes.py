@@ -167,3 +167,50 @@ def regime_summary(regime_corr: DataFrame, flags: DataFrame) -> DataFrame:
     out = markets.join(wide, M, "left").select(
         M, F.coalesce("_n", F.lit(0.0)).alias("normal_corr"), F.coalesce("_s", F.lit(0.0)).alias("stress_corr"))
     return out.withColumn("increase", F.col("stress_corr") - F.col("normal_corr"))
+
+
+def volatility_ratio(regime_vol: DataFrame) -> DataFrame:
+    """Stress over normal volatility per asset, ranked within the market.
+
+    Rank 1 is the asset whose volatility rises most under stress (ties by
+    asset name); the ratio and rank are null when either regime has no
+    volatility or the normal one is zero.
+    """
+    def vol_of(kind):
+        return F.max(F.when(F.col("regime") == kind, F.col("vol")))
+    wide = regime_vol.groupBy(M, "asset").agg(vol_of("normal").alias("normal_vol"),
+                                              vol_of("stress").alias("stress_vol"))
+    ratio = F.when(F.col("normal_vol") > 0, F.try_divide(F.col("stress_vol"), F.col("normal_vol")))
+    w = Window.partitionBy(M).orderBy(F.col("ratio").desc_nulls_last(), F.col("asset"))
+    ranked = wide.withColumn("ratio", ratio)
+    return ranked.select(M, "asset", "normal_vol", "stress_vol", "ratio",
+                         F.when(F.col("ratio").isNotNull(), F.row_number().over(w)).cast("int").alias("rank"))
+
+
+def regime_transition(series: DataFrame, stress: DataFrame, days: int = 10) -> DataFrame:
+    """Mean correlation in the ``days`` calendar days before and after each stress period starts.
+
+    A day's value is the mean off-diagonal cell of the correlation series.
+    "Before" is [start - days, start), "after" is [start, start + days).
+    Each period is expanded to its 2 · ``days`` calendar days and joined to
+    the daily values on (market, day), an equality join, so no period is
+    compared with days outside its own window.  Every period is returned;
+    a side without days has a null mean and a zero count.
+    """
+    daily = (series.where(F.col("asset_a") != F.col("asset_b"))
+             .groupBy(M, "ts").agg(F.avg("corr").alias("_c")))
+    periods = stress.select(M, "start_ts", "end_ts")
+    offsets = periods.select(M, "start_ts", "end_ts",
+                             F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("_k"))
+    window_days = offsets.withColumn("ts", add_days("start_ts", F.col("_k")))
+    hit = window_days.join(daily, [M, "ts"])
+    before = F.col("_k") < 0
+    agg = hit.groupBy(M, "start_ts").agg(
+        F.avg(F.when(before, F.col("_c"))).alias("before_corr"),
+        F.avg(F.when(~before, F.col("_c"))).alias("after_corr"),
+        F.count_if(before).alias("n_before"), F.count_if(~before).alias("n_after"))
+    out = periods.join(agg, [M, "start_ts"], "left")
+    return out.select(M, "start_ts", "end_ts", "before_corr", "after_corr",
+                      (F.col("after_corr") - F.col("before_corr")).alias("change"),
+                      F.coalesce("n_before", F.lit(0)).cast("long").alias("n_before"),
+                      F.coalesce("n_after", F.lit(0)).cast("long").alias("n_after"))

@@ -56,3 +56,22 @@ def asset_order(df: DataFrame) -> DataFrame:
     w = Window.partitionBy(M).orderBy("asset")
     return (df.select(M, "asset").distinct()
             .select(M, "asset", (F.row_number().over(w) - 1).cast("int").alias("position")))
+
+
+def rolling_beta(returns: DataFrame, window: int = 90) -> DataFrame:
+    """Slope of each asset's return on its market's equal-weight return, over the last ``window`` rows.
+
+    The market return of a day is the mean of that day's asset returns, taken
+    as a window over the market day, so no join is needed; the slope is
+    cov(asset, market) / var(market) over a per-asset sliding frame.  Rows
+    before the frame is full are dropped; the slope is null when the market
+    return is constant over the frame.
+    """
+    day = Window.partitionBy(M, "ts")
+    frame = Window.partitionBy(M, "asset").orderBy("ts").rowsBetween(-(window - 1), 0)
+    with_market = returns.select(M, "ts", "asset", "ret").withColumn("mret", F.avg("ret").over(day))
+    full = F.count("ret").over(frame) == window
+    slope = F.try_divide(F.covar_samp("ret", "mret").over(frame), F.var_samp("mret").over(frame))
+    out = with_market.select(M, "ts", "asset", full.alias("_full"),
+                             F.when(F.var_samp("mret").over(frame) > 0, slope).alias("beta"))
+    return out.where(F.col("_full")).drop("_full")

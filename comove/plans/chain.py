@@ -5,7 +5,8 @@ feed or from tables an earlier job wrote.  Defaults follow the standard
 analysis: 90-row rolling and 60-span weighted correlations, a 14-row downside
 volatility with a 0.85 expanding quantile after 365 values, stress periods of
 at least two days, five principal components, k = 2 clusters, a 100-tree
-forest and a 0.35 probability cut-off.
+forest, a 0.35 probability cut-off, a 90-row beta and 10-day windows
+around each stress start.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ class Parameters:
     trees: int = 100
     cutoff: float = 0.35
     anchor_aliases: tuple = ("corecoin",)
+    beta_window: int = 90
+    transition_days: int = 10
 
 
 DEFAULTS = Parameters()

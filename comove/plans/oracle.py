@@ -236,6 +236,36 @@ SELECT market_id, 'weighted avg', sum(precision * support) / sum(support), sum(r
        sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT)
 FROM per_class_f1 GROUP BY market_id"""
 
+# Rolling 90-row slope of each asset's return on the day's mean return of its market.
+ROLLING_BETA = RETURNS + r""",
+beta_in AS (SELECT market_id, ts, asset, ret, avg(ret) OVER (PARTITION BY market_id, ts) AS mret FROM rets),
+beta AS (
+  SELECT market_id, ts, asset, count(ret) OVER w AS n,
+         CASE WHEN var_samp(mret) OVER w > 0 THEN covar_samp(ret, mret) OVER w / var_samp(mret) OVER w END AS beta
+  FROM beta_in WINDOW w AS (PARTITION BY market_id, asset ORDER BY ts ROWS BETWEEN 89 PRECEDING AND CURRENT ROW))"""
+
+# Stress over normal volatility per asset, ranked by the ratio within the market.
+VOLATILITY_RATIO = REGIME_CORR + r""",
+rvol AS (SELECT market_id, regime, asset, stddev_samp(ret) AS vol FROM tagged GROUP BY market_id, regime, asset),
+vwide AS (
+  SELECT market_id, asset, max(CASE WHEN regime = 'normal' THEN vol END) AS normal_vol,
+         max(CASE WHEN regime = 'stress' THEN vol END) AS stress_vol
+  FROM rvol GROUP BY market_id, asset),
+vratio AS (SELECT *, CASE WHEN normal_vol > 0 THEN stress_vol / normal_vol END AS ratio FROM vwide)"""
+
+# Mean off-diagonal rolling correlation in the 10 days before and from each stress start.
+REGIME_TRANSITION = ROLLING + PERIODS.removeprefix(RETURNS) + r""",
+daily_corr AS (SELECT market_id, ts, avg(corr) AS c FROM rolling WHERE asset_a <> asset_b GROUP BY market_id, ts),
+transition AS (
+  SELECT s.market_id, s.start_ts, s.end_ts,
+         avg(CASE WHEN d.ts < s.start_ts THEN d.c END) AS before_corr,
+         avg(CASE WHEN d.ts >= s.start_ts THEN d.c END) AS after_corr,
+         count(CASE WHEN d.ts < s.start_ts THEN 1 END) AS n_before,
+         count(CASE WHEN d.ts >= s.start_ts THEN 1 END) AS n_after
+  FROM stress s LEFT JOIN daily_corr d ON d.market_id = s.market_id
+       AND d.ts >= s.start_ts - INTERVAL 10 DAY AND d.ts < s.start_ts + INTERVAL 10 DAY
+  GROUP BY s.market_id, s.start_ts, s.end_ts)"""
+
 
 def _with(body: str) -> str:
     return "WITH " + body.strip()
@@ -359,6 +389,15 @@ FROM mret d LEFT JOIN (SELECT * FROM hits WHERE rk = 1) h USING (market_id, ts)"
       AND w.start_ts <= to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400)
       AND (w.end_ts IS NULL OR to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400) <= w.end_ts)
   ) h ON h.market_id = p.market_id AND h.score_day = p.score_day AND h.rk = 1)""" + report_from("truth"),
+    "rolling_beta": _with(ROLLING_BETA) + "\nSELECT market_id, ts, asset, beta FROM beta WHERE n = 90",
+    "regime_volatility_ratio": _with(VOLATILITY_RATIO) + r"""
+SELECT market_id, asset, normal_vol, stress_vol, ratio,
+       CASE WHEN ratio IS NOT NULL THEN CAST(row_number() OVER (PARTITION BY market_id
+            ORDER BY ratio DESC NULLS LAST, asset) AS INTEGER) END AS rank
+FROM vratio""",
+    "correlation_regime_transition": _with(REGIME_TRANSITION) + r"""
+SELECT market_id, start_ts, end_ts, before_corr, after_corr, after_corr - before_corr AS change,
+       n_before, n_after FROM transition""",
     "score_evaluation_vs_detected": _with(PERIODS + "," + PREDICTIONS) + r"""
 , truth AS (
   SELECT p.market_id, p.prediction, coalesce(t.kind, 'normal') AS label

@@ -115,6 +115,11 @@ def rolling_volatility(spark: SparkSession, tables: str) -> DataFrame:
     return stats.rolling_volatility(_returns(spark, tables), DEFAULTS.volatility_window)
 
 
+def rolling_beta(spark: SparkSession, tables: str) -> DataFrame:
+    """Each asset's rolling sensitivity to its market's equal-weight return."""
+    return stats.rolling_beta(_returns(spark, tables), DEFAULTS.beta_window)
+
+
 def asset_order(spark: SparkSession, tables: str) -> DataFrame:
     return stats.asset_order(_returns(spark, tables))
 
@@ -232,6 +237,18 @@ def correlation_difference(spark: SparkSession, tables: str) -> DataFrame:
     return reg_ops.correlation_difference(regime_correlation(spark, tables))
 
 
+def regime_volatility_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Assets ranked per market by how much their volatility rises on stress days."""
+    return reg_ops.volatility_ratio(regime_volatility(spark, tables))
+
+
+def correlation_regime_transition(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rolling correlation just before and just after each stress period starts."""
+    rets = _returns_once(spark, tables)
+    stress = reg_ops.stress_periods(chain.flags(rets), DEFAULTS.min_stress_days)
+    return reg_ops.regime_transition(chain.rolling(rets), stress, DEFAULTS.transition_days)
+
+
 def regime_summary(spark: SparkSession, tables: str) -> DataFrame:
     rets = _returns_once(spark, tables)
     return chain.regime_summary(rets, chain.flags(rets))

@@ -287,3 +287,53 @@ def test_merge_is_idempotent_and_equals_full_clean(spark):
     twice = snapshots.merge_snapshot_batch(once, late)
     full = snapshots.clean_snapshots(snaps)
     assert sorted(once.collect()) == sorted(full.collect()) == sorted(twice.collect())
+
+
+def test_rolling_beta_matches_numpy_and_nulls_a_flat_market(spark):
+    rng = np.random.default_rng(5)
+    n, window = 40, 10
+    a, b = rng.normal(0, 0.02, n), rng.normal(0, 0.03, n)
+    a[25:25 + window], b[25:25 + window] = 0.01, -0.01
+    got = {(r.asset, r.ts.date()): r.beta
+           for r in stats.rolling_beta(long_frame(spark, {"a": a, "b": b}), window).collect()}
+    assert len(got) == 2 * (n - window + 1)
+    m = (a + b) / 2
+    for i in range(window - 1, n):
+        frame = slice(i - window + 1, i + 1)
+        flat = np.var(m[frame], ddof=1) == 0
+        for name, x in (("a", a), ("b", b)):
+            value = got[(name, day(1 + i).date())]
+            if flat:
+                assert value is None
+            else:
+                want = np.cov(x[frame], m[frame], ddof=1)[0, 1] / np.var(m[frame], ddof=1)
+                assert value == pytest.approx(want, rel=1e-9, abs=1e-12)
+
+
+def test_volatility_ratio_ranks_and_missing_regimes(spark):
+    vols = spark.createDataFrame(
+        [(M, "normal", "a", 0.01, 5), (M, "stress", "a", 0.03, 5),
+         (M, "normal", "b", 0.02, 5), (M, "stress", "b", 0.08, 5),
+         (M, "normal", "c", 0.0, 5), (M, "stress", "c", 0.05, 5),
+         (M, "normal", "d", 0.01, 5)],
+        "market_id long, regime string, asset string, vol double, n long")
+    got = {r.asset: (r.ratio, r.rank) for r in regimes.volatility_ratio(vols).collect()}
+    assert got["b"] == (pytest.approx(4.0), 1) and got["a"] == (pytest.approx(3.0), 2)
+    assert got["c"] == (None, None) and got["d"] == (None, None)
+
+
+def test_regime_transition_windows_and_gaps(spark):
+    # Days 1..30 with day 13 missing; one pair whose correlation is the day number.
+    days = [d for d in range(1, 31) if d != 13]
+    rows = [(M, day(d), x, y, float(d) if x != y else 1.0) for d in days for x in "ab" for y in "ab"]
+    series = spark.createDataFrame(rows, "market_id long, ts timestamp, asset_a string, asset_b string, corr double")
+    stress = spark.createDataFrame([(M, day(15), day(17), 3), (M, day(3), day(4), 2)],
+                                   "market_id long, start_ts timestamp, end_ts timestamp, n_rows long")
+    got = {r.start_ts.day: r for r in regimes.regime_transition(series, stress, 10).collect()}
+    late, early = got[15], got[3]
+    before = [d for d in range(5, 15) if d in days]
+    assert late.n_before == len(before) and late.before_corr == pytest.approx(np.mean(before))
+    assert late.n_after == 10 and late.after_corr == pytest.approx(np.mean(range(15, 25)))
+    assert late.change == pytest.approx(late.after_corr - late.before_corr)
+    assert early.n_before == 2 and early.before_corr == pytest.approx(1.5)
+    assert early.n_after == 10 and early.after_corr == pytest.approx(np.mean(range(3, 13)))
