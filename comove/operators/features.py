@@ -1,9 +1,8 @@
 """Daily correlation features, regime labels and the chronological split.
 
 Labels come from interval tables (the detected regime timeline, or analyst
-windows).  Intervals are joined per market on ``market_id`` with a range
-condition, so the range test only ever compares one market's days with that
-market's few intervals.
+windows).  Intervals are expanded to the days they cover and joined to the
+days on (market, day), so no day is compared with intervals that miss it.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.functions.columns import canonical_asset, utc_midnight
+from comove.functions.columns import SECONDS_PER_DAY, add_days, canonical_asset, days_between
 
 M = "market_id"
 
@@ -67,7 +66,12 @@ def label_by_intervals(days: DataFrame, intervals: DataFrame, day_col: str = "ts
     ``intervals`` has ``market_id, kind, start_ts, end_ts`` and optional
     priority columns ``created_at`` and ``window_id``; on overlap the
     latest ``created_at`` and then the largest ``window_id`` win.  A null
-    ``end_ts`` is open-ended.
+    ``end_ts`` is open-ended.  Days are UTC midnights.
+
+    Each interval is expanded to the midnights it covers, clipped to the span
+    of its market's days (which also closes an open end), and joined to the
+    days on (market, day).  That is an equality join: a day meets only the
+    intervals that contain it, and the work is linear in the covered days.
     """
     cols = intervals.columns
     created = F.col("created_at") if "created_at" in cols else F.lit(None).cast("timestamp")
@@ -75,17 +79,28 @@ def label_by_intervals(days: DataFrame, intervals: DataFrame, day_col: str = "ts
     iv = intervals.select(M, F.col("kind").alias("_kind"), F.col("start_ts").alias("_s"),
                           F.col("end_ts").alias("_e"), created.alias("_c"), wid.alias("_w"))
     d = days.select(M, day_col).distinct()
-    hit = (d.join(iv, (d[M] == iv[M]) & (iv["_s"] <= d[day_col])
-                  & (iv["_e"].isNull() | (d[day_col] <= iv["_e"])))
-           .select(d[M].alias(M), d[day_col].alias(day_col), "_kind", "_c", "_w"))
-    best = (hit.groupBy(M, day_col)
-            .agg(F.max(F.struct(F.coalesce("_c", F.lit(None).cast("timestamp")).alias("c"),
-                                F.col("_w").alias("w"), F.col("_kind").alias("k"))).alias("_b")))
+    span = d.groupBy(M).agg(F.min(day_col).alias("_lo"), F.max(day_col).alias("_hi"))
+    first = F.greatest(_midnight_on_or_after(F.col("_s")), F.col("_lo"))
+    last = F.least(F.coalesce(F.col("_e"), F.col("_hi")), F.col("_hi"))
+    covered = (iv.join(span, M)
+               .withColumn("_from", first)
+               .withColumn("_n", days_between("_from", last))
+               .where(F.col("_n") >= 0)
+               .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n").cast("int"))))
+               .select(M, add_days("_from", F.col("_k")).alias(day_col), "_kind", "_c", "_w"))
+    best = (covered.join(d, [M, day_col], "left_semi")
+            .groupBy(M, day_col)
+            .agg(F.max(F.struct(F.col("_c").alias("c"), F.col("_w").alias("w"), F.col("_kind").alias("k")))
+                 .alias("_b")))
     return (days.join(best, [M, day_col], "left")
             .withColumn("label", F.coalesce(F.col("_b.k"), F.lit(default)))
             .withColumn("window_id", F.col("_b.w")).drop("_b"))
 
 
+def _midnight_on_or_after(ts: F.Column) -> F.Column:
+    return F.timestamp_seconds(F.ceil(F.unix_seconds(ts) / SECONDS_PER_DAY) * SECONDS_PER_DAY)
+
+
 def clean_windows(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Analyst windows with a canonical kind, and the rejected ones with a reason.
 

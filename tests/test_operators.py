@@ -337,3 +337,16 @@ def test_regime_transition_windows_and_gaps(spark):
     assert late.change == pytest.approx(late.after_corr - late.before_corr)
     assert early.n_before == 2 and early.before_corr == pytest.approx(1.5)
     assert early.n_after == 10 and early.after_corr == pytest.approx(np.mean(range(3, 13)))
+
+
+def test_interval_labels_clip_to_each_markets_days(spark):
+    noon = dt.timedelta(hours=12)
+    periods = spark.createDataFrame(
+        [(M, "stress", day(-30), day(2)), (M, "stress", day(4) + noon, None), (8, "stress", day(1), day(1))],
+        "market_id long, kind string, start_ts timestamp, end_ts timestamp")
+    days = spark.createDataFrame([(M, day(i)) for i in (1, 2, 3, 4, 5, 9)] + [(9, day(1))],
+                                 "market_id long, ts timestamp")
+    got = [(r.market_id, r.ts.day, r.label)
+           for r in features.label_by_intervals(days, periods).orderBy("market_id", "ts").collect()]
+    assert got == [(M, 1, "stress"), (M, 2, "stress"), (M, 3, "normal"), (M, 4, "normal"),
+                   (M, 5, "stress"), (M, 9, "stress"), (9, 1, "normal")]
