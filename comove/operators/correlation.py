@@ -38,6 +38,16 @@ VARIANCE_TOLERANCE = 1e-9
 BLOCK_WEIGHT_RATIO = 1e-17
 
 
+def by_market(df: DataFrame) -> DataFrame:
+    """Hash-partition by ``market_id`` so every later per-market step runs in place.
+
+    Spark drops this exchange when the input already has that partitioning; it
+    matters after a checkpoint or a file read, which forget it, and without it
+    each later window would shuffle the much larger pair rows on its own keys.
+    """
+    return df.repartition(M)
+
+
 def mirror(upper: DataFrame, keys: list[str], value: str = "corr") -> DataFrame:
     """From rows with ``asset_a <= asset_b`` to every ordered pair.
 
@@ -80,7 +90,7 @@ def correlation_matrix(returns: DataFrame, by: list[str] | None = None) -> DataF
     Null when fewer than two common days or a std is 0, never an error.
     """
     keys = [M] + list(by or [])
-    r = returns.where(F.col("ret").isNotNull()).select(*keys, "ts", "asset", "ret")
+    r = by_market(returns.where(F.col("ret").isNotNull()).select(*keys, "ts", "asset", "ret"))
     pairs = pair_join(r, keys + ["ts"], ["ret"])
     x, y = F.col("ret_a"), F.col("ret_b")
     stats = pairs.groupBy(*keys, "asset_a", "asset_b").agg(
@@ -96,7 +106,7 @@ def _asset_running(returns: DataFrame, window: int) -> DataFrame:
     frame = w.rowsBetween(-(window - 1), 0)
     centred = F.col("ret") - F.avg("ret").over(Window.partitionBy(M, "asset"))
     px = F.sum("x").over(w.rowsBetween(UNBOUNDED, 0))
-    return (returns.select(M, "ts", "asset", "ret")
+    return (by_market(returns.select(M, "ts", "asset", "ret"))
             .withColumn("x", centred)
             .withColumn("rn", F.row_number().over(w))
             .withColumn("sd", F.stddev_samp("ret").over(frame))
@@ -148,7 +158,7 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
     size = ewma_block_size(span)
     w_asset = Window.partitionBy(M, "asset").orderBy("ts")
     whole = Window.partitionBy(M, "asset")
-    base = (returns.select(M, "ts", "asset", "ret")
+    base = (by_market(returns.select(M, "ts", "asset", "ret"))
             .withColumn("x", F.col("ret") - F.avg("ret").over(whole))
             .withColumn("_last", F.floor((F.count(F.lit(1)).over(whole) - 1) / size))
             .withColumn("rn", F.row_number().over(w_asset) - 1))

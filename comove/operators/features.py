@@ -27,11 +27,11 @@ def common_timestamps(rolling: DataFrame, ewma: DataFrame) -> DataFrame:
     return r.join(e, [M, "ts"], "left_semi")
 
 
-def _daily_means(asset_means: DataFrame, days: DataFrame) -> DataFrame:
-    """Per day: mean and sample std across the assets' mean correlations."""
-    return (asset_means.join(days, [M, "ts"], "left_semi")
-            .groupBy(M, "ts").agg(F.avg("mean_corr").alias("mean"),
-                                  F.stddev_samp("mean_corr").alias("dispersion")))
+def _daily_means(asset_means: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Per day: mean and sample std across the assets' mean correlations, on ``days`` if given."""
+    kept = asset_means if days is None else asset_means.join(days, [M, "ts"], "left_semi")
+    return kept.groupBy(M, "ts").agg(F.avg("mean_corr").alias("mean"),
+                                     F.stddev_samp("mean_corr").alias("dispersion"))
 
 
 def lag_features(rolling_means: DataFrame, days: DataFrame) -> DataFrame:
@@ -44,8 +44,14 @@ def lag_features(rolling_means: DataFrame, days: DataFrame) -> DataFrame:
                         (F.col("value") - F.lag("value", 1).over(w)).alias("change"))
 
 
-def correlation_features(rolling_means: DataFrame, ewma_means: DataFrame, days: DataFrame) -> DataFrame:
-    """The eight classifier features per market and common day; rows with a null dropped."""
+def correlation_features(rolling_means: DataFrame, ewma_means: DataFrame,
+                         days: DataFrame | None = None) -> DataFrame:
+    """The eight classifier features per market and common day; rows with a null dropped.
+
+    The inner join of the two daily tables already keeps only the days both
+    series have, so ``days`` is needed only to restrict them further; leaving
+    it out spares a second evaluation of each series.
+    """
     r = _daily_means(rolling_means, days).select(
         M, "ts", F.col("mean").alias("rolling_mean"), F.col("dispersion").alias("corr_dispersion"))
     e = _daily_means(ewma_means, days).select(M, "ts", F.col("mean").alias("ewma_mean"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.columns import bias_corrected_kurtosis, bias_corrected_skew
+from comove.operators.correlation import by_market
 
 M = "market_id"
 
@@ -69,7 +70,7 @@ def rolling_beta(returns: DataFrame, window: int = 90) -> DataFrame:
     """
     day = Window.partitionBy(M, "ts")
     frame = Window.partitionBy(M, "asset").orderBy("ts").rowsBetween(-(window - 1), 0)
-    with_market = returns.select(M, "ts", "asset", "ret").withColumn("mret", F.avg("ret").over(day))
+    with_market = by_market(returns.select(M, "ts", "asset", "ret")).withColumn("mret", F.avg("ret").over(day))
     full = F.count("ret").over(frame) == window
     slope = F.try_divide(F.covar_samp("ret", "mret").over(frame), F.var_samp("mret").over(frame))
     out = with_market.select(M, "ts", "asset", full.alias("_full"),

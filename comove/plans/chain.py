@@ -99,10 +99,10 @@ def report_matrix(rolling_series: DataFrame) -> DataFrame:
 
 
 def feature_table(rolling_series: DataFrame, ewma_series: DataFrame) -> DataFrame:
-    days = features.common_timestamps(rolling_series, ewma_series)
+    """Classifier features on the days both series have (their daily tables are inner-joined)."""
     r = correlation.asset_mean_correlation(rolling_series, "rolling")
     e = correlation.asset_mean_correlation(ewma_series, "ewma")
-    return features.correlation_features(r, e, days)
+    return features.correlation_features(r, e)
 
 
 def labelled_split(feature_rows: DataFrame, periods: DataFrame, p: Parameters = DEFAULTS) -> DataFrame:
