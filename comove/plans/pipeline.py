@@ -55,7 +55,8 @@ def stage_describe(spark, tables, out, p) -> list[str]:
     rets = _read(spark, out, "returns")
     storage.write_table(stats.summary_statistics(rets), out, "summary_statistics")
     storage.write_table(correlation.correlation_matrix(rets), out, "correlation_matrix")
-    return ["summary_statistics", "correlation_matrix"]
+    storage.write_table(stats.rolling_beta(rets, p.beta_window), out, "rolling_beta")
+    return ["summary_statistics", "correlation_matrix", "rolling_beta"]
 
 
 def stage_correlations(spark, tables, out, p) -> list[str]:
@@ -74,9 +75,14 @@ def stage_regimes(spark, tables, out, p) -> list[str]:
     storage.write_table(chain.timeline(flags, p), out, "regime_timeline")
     tagged = regimes.regime_returns(rets, flags)
     storage.write_table(regimes.regime_correlation(tagged), out, "regime_correlation")
-    storage.write_table(regimes.regime_volatility(tagged), out, "regime_volatility")
+    vols = storage.write_and_read(spark, regimes.regime_volatility(tagged), out, "regime_volatility")
+    storage.write_table(regimes.volatility_ratio(vols), out, "regime_volatility_ratio")
+    stress = regimes.stress_periods(flags, p.min_stress_days)
+    storage.write_table(regimes.regime_transition(_read(spark, out, "rolling_correlation"), stress,
+                                                  p.transition_days), out, "correlation_regime_transition")
     return ["market_index", "stress_flags", "downside_volatility", "regime_timeline",
-            "regime_correlation", "regime_volatility"]
+            "regime_correlation", "regime_volatility", "regime_volatility_ratio",
+            "correlation_regime_transition"]
 
 
 def stage_pca(spark, tables, out, p) -> list[str]:
