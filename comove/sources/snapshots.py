@@ -7,8 +7,10 @@ record again (same ``snap_id``) or a later correction (new ``snap_id``, later
 identical, so the same rule absorbs them and no separate de-duplication
 shuffle is needed.
 
-The only shuffle is a hash exchange on ``market_id``; every later per-market
-window and aggregation reuses that partitioning.
+Cleaning shuffles twice: the winner-rule aggregate (after a map-side
+partial aggregate that collapses re-deliveries), then a hash exchange of the
+clean rows on ``market_id``, whose partitioning every later per-market window
+and aggregation reuses.
 """
 
 from __future__ import annotations
@@ -88,7 +90,9 @@ def pick_latest(rows: DataFrame) -> DataFrame:
     """One row per (market, asset, day): latest ``ingested_at``, then largest ``snap_id``.
 
     ``max`` over a struct compares its fields in order, so this is one hash
-    aggregate with map-side partial aggregation.
+    aggregate with map-side partial aggregation: copies of a record collapse
+    in the task that read them, before anything is shuffled, however many
+    times the record was delivered.
     """
     best = F.max(F.struct("ingested_at", "snap_id", "price")).alias("best")
     return (rows.groupBy("market_id", "asset", "ts").agg(best)
@@ -98,12 +102,15 @@ def pick_latest(rows: DataFrame) -> DataFrame:
 def clean_snapshots(snaps: DataFrame) -> DataFrame:
     """Clean prices: one validated price per (market_id, asset, ts).
 
-    The rows are hash-partitioned by ``market_id`` so the per-market windows
-    downstream run without another exchange.
+    The winner rule is aggregated before the rows are partitioned by market,
+    so re-deliveries are combined map-side instead of all landing in their
+    market's task.  The clean rows are then hash-partitioned by
+    ``market_id``, so the per-market windows downstream run without another
+    exchange.
     """
     check_schema(snaps, SNAPSHOT_COLUMNS)
     typed = typed_rows(snaps).where(F.col("ts").isNotNull())
-    return pick_latest(typed.repartition("market_id")).select(*CLEAN_COLUMNS)
+    return pick_latest(typed).repartition("market_id").select(*CLEAN_COLUMNS)
 
 
 def merge_snapshot_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def merge_snapshot_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     check_schema(batch, SNAPSHOT_COLUMNS)
     incoming = typed_rows(batch).where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
     both = existing.select(*CLEAN_COLUMNS).unionByName(incoming)
-    return pick_latest(both.repartition("market_id")).select(*CLEAN_COLUMNS)
+    return pick_latest(both).repartition("market_id").select(*CLEAN_COLUMNS)
 
 
 def split_at_cutoff(snaps: DataFrame, cutoff) -> tuple[DataFrame, DataFrame]:

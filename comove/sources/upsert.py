@@ -74,7 +74,7 @@ class CleanPriceTable:
         touched = incoming.select("bucket").distinct()
         stored = self._stored().join(touched, "bucket", "left_semi")
         merged = pick_latest(stored.select(*CLEAN_COLUMNS).unionByName(incoming.select(*CLEAN_COLUMNS))
-                             .repartition("market_id"))
+                             ).repartition("market_id")
         staged = storage.write_and_read(self.spark, merged.select(*CLEAN_COLUMNS, self._bucket()),
                                         self.root, f"staging/{batch_id}")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -350,3 +350,16 @@ def test_interval_labels_clip_to_each_markets_days(spark):
            for r in features.label_by_intervals(days, periods).orderBy("market_id", "ts").collect()]
     assert got == [(M, 1, "stress"), (M, 2, "stress"), (M, 3, "normal"), (M, 4, "normal"),
                    (M, 5, "stress"), (M, 9, "stress"), (9, 1, "normal")]
+
+
+def test_hot_redelivered_record_collapses_before_the_shuffle(spark):
+    # Made-up feed rows for the test: one record delivered 20,000 times, its later correction, and a quiet series.
+    hot = [(1, M, "coin", "2023-01-01", 5.0, day(1), "f/coin.csv")] * 20000
+    rows = hot + [(2, M, "coin", "2023-01-01", 6.0, day(2), "f/coin.csv"),
+                  (3, M, "other", "2023-01-01", 1.0, day(1), "f/other.csv")]
+    snaps = spark.createDataFrame(rows, "snap_id long, market_id long, asset string, snapped_at string, "
+                                        "price double, ingested_at timestamp, source_file string").repartition(8)
+    clean = snapshots.clean_snapshots(snaps)
+    assert sorted((r.asset, r.price, r.snap_id) for r in clean.collect()) == [("coin", 6.0, 2), ("other", 1.0, 3)]
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.rfind("partial_max") > plan.rfind("ENSURE_REQUIREMENTS")
