@@ -77,11 +77,17 @@ def returns_panel(clean: DataFrame, fill: bool = True) -> DataFrame:
 def zero_filled_returns(returns: DataFrame) -> DataFrame:
     """Complete each market's day × asset grid, with 0 where a return is missing.
 
-    The grid is built per market from its own days and assets (a join on
-    ``market_id``), so it never crosses markets.
+    Only the missing cells are generated: on one row per market day, the
+    market's asset set minus that day's assets is exploded into zero rows.
+    Both sets are windows over the market partitioning (a market has a few
+    dozen assets at most), so there is no join and no grid to filter.
     """
-    days = returns.select(M, "ts").distinct()
-    assets = returns.select(M, "asset").distinct()
-    grid = days.join(assets, M)
-    return (grid.join(returns.select(M, "ts", "asset", "ret"), [M, "ts", "asset"], "left")
-            .select(M, "ts", "asset", F.coalesce("ret", F.lit(0.0)).alias("ret")))
+    r = returns.select(M, "ts", "asset", F.coalesce("ret", F.lit(0.0)).alias("ret"))
+    day = Window.partitionBy(M, "ts")
+    tagged = (r.withColumn("_all", F.collect_set("asset").over(Window.partitionBy(M)))
+              .withColumn("_have", F.collect_set("asset").over(day))
+              .withColumn("_first", F.row_number().over(day.orderBy("asset")) == 1))
+    missing = (tagged.where(F.col("_first"))
+               .select(M, "ts", F.explode(F.array_except("_all", "_have")).alias("asset"))
+               .withColumn("ret", F.lit(0.0)))
+    return r.unionByName(missing)

@@ -363,3 +363,10 @@ def test_hot_redelivered_record_collapses_before_the_shuffle(spark):
     assert sorted((r.asset, r.price, r.snap_id) for r in clean.collect()) == [("coin", 6.0, 2), ("other", 1.0, 3)]
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert plan.rfind("partial_max") > plan.rfind("ENSURE_REQUIREMENTS")
+
+
+def test_zero_filled_returns_adds_only_missing_cells(spark):
+    rets = long_frame(spark, {"a": [0.1, None, 0.3], "b": [0.5], "c": [0.2, 0.4]}, days=[1, 2, 4])
+    got = sorted((r.ts.day, r.asset, r.ret) for r in panel.zero_filled_returns(rets).collect())
+    assert got == [(1, "a", 0.1), (1, "b", 0.5), (1, "c", 0.2), (2, "a", 0.0), (2, "b", 0.0), (2, "c", 0.4),
+                   (4, "a", 0.3), (4, "b", 0.0), (4, "c", 0.0)]
