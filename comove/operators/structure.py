@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from comove.functions.columns import capitalize
 from comove.operators.classify import training_partitions
-from comove.operators.correlation import mirror, pair_join
+from comove.operators.correlation import by_market, mirror, pair_join
 
 M = "market_id"
 
@@ -33,7 +33,7 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def covariance_cells(returns: DataFrame) -> DataFrame:
     """Sample covariance of every ordered asset pair, plus each market's day count."""
-    r = returns.select(M, "ts", "asset", "ret")
+    r = by_market(returns.select(M, "ts", "asset", "ret"))
     pairs = pair_join(r, [M, "ts"], ["ret"])
     upper = pairs.groupBy(M, "asset_a", "asset_b").agg(F.covar_samp("ret_a", "ret_b").alias("cov"))
     cells = mirror(upper, [M], "cov")
