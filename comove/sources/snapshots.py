@@ -86,17 +86,43 @@ def quarantined(snaps: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit(REJECT_BAD_DAY)))
 
 
+# The winner order (latest ingested_at, then largest snap_id) as one exact
+# DECIMAL(38,0): micros * 10^20 + (snap_id + 2^63).  The second term lies in
+# [0, 2^64), inside [0, 10^20), so the key orders exactly like the pair, and a
+# max over a decimal has a fixed-width buffer that hash aggregation can keep.
+KEY_SHIFT = "100000000000000000000"
+SNAP_OFFSET = "9223372036854775808"
+MISSING_MICROS = -(10 ** 17)
+
+
+def _dec(text: str) -> F.Column:
+    return F.lit(text).cast("decimal(38,0)")
+
+
+def _winner_key() -> F.Column:
+    micros = F.coalesce(F.unix_micros(F.col("ingested_at").cast("timestamp")), F.lit(MISSING_MICROS))
+    snap = F.coalesce(F.col("snap_id"), F.lit(-(2 ** 63)).cast("long"))
+    return micros.cast("decimal(38,0)") * _dec(KEY_SHIFT) + (snap.cast("decimal(38,0)") + _dec(SNAP_OFFSET))
+
+
 def pick_latest(rows: DataFrame) -> DataFrame:
     """One row per (market, asset, day): latest ``ingested_at``, then largest ``snap_id``.
 
-    ``max`` over a struct compares its fields in order, so this is one hash
-    aggregate with map-side partial aggregation: copies of a record collapse
-    in the task that read them, before anything is shuffled, however many
-    times the record was delivered.
+    One hash aggregate over the winner key with map-side partial
+    aggregation: copies of a record collapse in the task that read them,
+    before anything is shuffled, however many times the record was delivered,
+    and no task has to sort its rows.
     """
-    best = F.max(F.struct("ingested_at", "snap_id", "price")).alias("best")
-    return (rows.groupBy("market_id", "asset", "ts").agg(best)
-            .select("market_id", "asset", "ts", "best.price", "best.snap_id", "best.ingested_at"))
+    keyed = rows.withColumn("_key", _winner_key())
+    best = keyed.groupBy("market_id", "asset", "ts").agg(
+        F.max_by("price", "_key").alias("price"), F.max("_key").alias("_key"))
+    snap_part = F.pmod(F.col("_key"), _dec(KEY_SHIFT))
+    micros = F.expr(f"CAST((_key - pmod(_key, CAST('{KEY_SHIFT}' AS DECIMAL(38,0)))) "
+                    f"div CAST('{KEY_SHIFT}' AS DECIMAL(38,0)) AS BIGINT)")
+    return best.select(
+        "market_id", "asset", "ts", "price",
+        (snap_part - _dec(SNAP_OFFSET)).cast("long").alias("snap_id"),
+        F.when(micros != MISSING_MICROS, F.timestamp_micros(micros)).alias("ingested_at"))
 
 
 def clean_snapshots(snaps: DataFrame) -> DataFrame:

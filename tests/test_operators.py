@@ -370,3 +370,21 @@ def test_zero_filled_returns_adds_only_missing_cells(spark):
     got = sorted((r.ts.day, r.asset, r.ret) for r in panel.zero_filled_returns(rets).collect())
     assert got == [(1, "a", 0.1), (1, "b", 0.5), (1, "c", 0.2), (2, "a", 0.0), (2, "b", 0.0), (2, "c", 0.4),
                    (4, "a", 0.3), (4, "b", 0.0), (4, "c", 0.0)]
+
+
+def test_winner_key_orders_extreme_times_and_ids(spark):
+    early = dt.datetime(1965, 3, 1, 12, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    big = 2 ** 63 - 1
+    rows = [
+        (M, "a", day(1), 1.0, -5, early), (M, "a", day(1), 2.0, -7, early),           # tie on time: -5 wins
+        (M, "b", day(1), 3.0, big, day(2)), (M, "b", day(1), 4.0, big - 1, day(2)),   # largest id wins
+        (M, "c", day(1), None, 1, day(3)), (M, "c", day(1), 6.0, 2, day(2)),          # later null price wins
+        (M, "d", day(1), 7.0, -(2 ** 63), early), (M, "d", day(1), 8.0, 0, early - dt.timedelta(days=9000)),
+    ]
+    df = spark.createDataFrame(rows, "market_id long, asset string, ts timestamp, price double, snap_id long, "
+                                     "ingested_at timestamp")
+    got = {r.asset: (r.price, r.snap_id, r.ingested_at) for r in snapshots.pick_latest(df).collect()}
+    assert got["a"][:2] == (1.0, -5) and got["a"][2].replace(tzinfo=dt.timezone.utc) == early
+    assert got["b"][:2] == (3.0, big)
+    assert got["c"][:2] == (None, 1)
+    assert got["d"][:2] == (7.0, -(2 ** 63)) and got["d"][2].replace(tzinfo=dt.timezone.utc) == early
