@@ -1,0 +1,31 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comove.session import shared_dir
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) of every node of ``edges`` (``a``, ``b``).
+
+    Each round a node takes the smallest label among its neighbours and then
+    that label's own label, so long chains shrink by half or more.  Labels are
+    written to the shared checkpoint folder after each round.
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct().checkpoint()
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")).checkpoint()
+    while True:
+        offered = (links.join(labels, links.b == labels.node).groupBy(F.col("a").alias("node"))
+                   .agg(F.min("component").alias("offered")))
+        nearer = labels.join(offered, "node").select("node", F.least("component", "offered").alias("nearer"),
+                                                     F.col("component").alias("old"))
+        beyond = labels.select(F.col("node").alias("nearer"), F.col("component").alias("beyond"))
+        moved = nearer.join(beyond, "nearer").select("node", F.least("nearer", "beyond").alias("component"),
+                                                     "old").checkpoint()
+        labels = moved.select("node", "component")
+        if moved.where("component <> old").isEmpty():
+            return labels
