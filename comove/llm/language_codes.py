@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comove.llm.text_arrays import row_slices, text_buffer
 
@@ -144,8 +145,8 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     return CodeModel(languages, table)
 
 
-def identify(docs: DataFrame, model: CodeModel | None) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` of every whole text.
+def identify(docs: DataFrame, model: CodeModel | None, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` of every whole text, after the columns to ``carry``.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no model.
@@ -155,22 +156,23 @@ def identify(docs: DataFrame, model: CodeModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
+            data, offsets = text_buffer(batch.column("_lowered"))
             for first, last in row_slices(offsets, 1 << 20):
-                readable = batch.column("readable").slice(first, last - first).to_numpy(zero_copy_only=False)
+                readable = batch.column("_readable").slice(first, last - first).to_numpy(zero_copy_only=False)
                 best, score, near = model.predict(data[offsets[first]:offsets[last]],
                                                   offsets[first:last + 1] - offsets[first])
                 best = np.where(readable, best, len(model.languages) - 1)
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, last - first),
-                                       "lang_pred": pa.array(model.languages[best], pa.string()),
-                                       "score": np.where(readable, score, 0.0), "ambiguous": near & readable})
+                found = {"lang_pred": pa.array(model.languages[best], pa.string()),
+                         "score": np.where(readable, score, 0.0), "ambiguous": near & readable}
+                yield pa.record_batch({name: batch.column(name).slice(first, last - first) for name in carry} | found)
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = "lang_pred string, score double, ambiguous boolean"
     if model is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
+        return docs.select(*carry, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(False).alias("ambiguous"))
-    return (docs.select("doc_id", F.lower("text").alias("text"), readable.alias("readable"))
-            .mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean"))
+    return (docs.select(*carry, F.lower("text").alias("_lowered"), readable.alias("_readable"))
+            .mapInArrow(run, StructType(docs.select(*carry).schema.fields + StructType.fromDDL(found).fields)))
 
 
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from comove.llm.language_codes import fold
 from comove.llm.text_arrays import LOWER, SpanHasher, row_slices, text_buffer, word_spans
@@ -227,8 +228,8 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Chai
     return fit(texts, table.column("toxic").to_numpy().astype(float) > 0)
 
 
-def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and toxic ``spans`` of every whole text.
+def score_toxicity(docs: DataFrame, chain: Chain, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``score`` (0 to 1) and toxic ``spans`` of every whole text, after the columns to ``carry``.
 
     Spans are character offsets, end excluded, of runs of words that are more
     likely toxic than not.  Null and empty texts have a score but no span.
@@ -238,7 +239,7 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chain, hasher = shared.value, SpanHasher(LOWER)
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
+            data, offsets = text_buffer(batch.column("_text"))
             scores, counts, found = [], [], []
             for first, last in row_slices(offsets, 1 << 22):
                 part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
@@ -256,11 +257,13 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
             spans = np.concatenate([np.zeros((0, 2), np.int64), *found])
             ends = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))).astype(np.int32)
             pairs = pa.StructArray.from_arrays([pa.array(spans[:, 0]), pa.array(spans[:, 1])], ["start", "end"])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": np.concatenate([np.zeros(0), *scores]),
-                                   "spans": pa.ListArray.from_arrays(pa.array(ends), pairs)})
+            yield pa.record_batch({name: batch.column(name) for name in carry}
+                                  | {"score": np.concatenate([np.zeros(0), *scores]),
+                                     "spans": pa.ListArray.from_arrays(pa.array(ends), pairs)})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, score double, spans array<struct<start: long, end: long>>")
+    found = StructType.fromDDL("score double, spans array<struct<start: long, end: long>>")
+    return (docs.select(*carry, F.col("text").alias("_text"))
+            .mapInArrow(run, StructType(docs.select(*carry).schema.fields + found.fields)))
 
 
 def toxic_runs(data, offsets, starts, ends, words, toxic) -> tuple[np.ndarray, np.ndarray]:
