@@ -69,9 +69,10 @@ def _shift(text: Column, by: Column, alphabets: tuple[str, ...], keep_endings: C
     return F.when(F.length(text) == 0, text).otherwise(F.array_join(F.transform(places, moved), ""))
 
 
-def _permute(text: Column, key: Column, alphabets: tuple[str, ...], keep_endings: Column = F.lit(False)) -> Column:
-    """A keyed permutation of all texts of one shape: each half shifts the other."""
+def _permute(text: Column, key: Column, alphabets: tuple[str, ...], named: Column | None = None) -> Column:
+    """A keyed permutation of all texts of one shape: each half shifts the other; names keep their words' endings."""
     half = F.floor(F.length(text) / 2).cast("int")
+    keep_endings = F.lit(False) if named is None else named
 
     def by(side: str, other: Column) -> Column:
         return F.sha2(F.concat_ws("|", key, F.lit(side), F.length(text), other), 256)
