@@ -26,7 +26,7 @@ from comove.llm.language_codes import fold
 from comove.llm.text_arrays import LOWER, SpanHasher, row_slices, text_buffer, word_spans
 
 #: Labelled documents of each kind to learn from, at most.
-SAMPLE_PER_LABEL = 2_000
+SAMPLE_PER_LABEL = 1_000
 TOXIC_FROM = 0.3
 #: First bytes of a word that are features besides the whole word.
 PREFIXES = (4, 5, 6, 7, 8)
@@ -54,6 +54,8 @@ def explaining_features(features: np.ndarray, document: np.ndarray, toxic: np.nd
     single out any.  Of features in the same documents (a word and its
     beginning) one is taken.
     """
+    once = np.unique(features[:, 0] + document.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]
+    features, document = features[once], document[once]
     kinds, feature = np.unique(features, return_inverse=True)
     pairs = np.unique(np.repeat(document, features.shape[1]) * len(kinds) + feature.ravel())
     document, feature = pairs // len(kinds), pairs % len(kinds)
