@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.text_arrays import SpanHasher, encode_distinct, list_array, segment_spans, text_buffer
+from comove.llm.text_arrays import SpanHasher, encode_distinct, list_array, segment_spans, small_batches
 from comove.llm.tokenizer_files import share_file, tokenizer_path
 
 MARKER = "▁"
@@ -54,8 +54,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
             ids = pieces.encode([word[1:] for word in words], num_threads=1)
             return [i or lone_marker for i in ids]
 
-        for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
+        for batch, data, offsets in small_batches(batches):
             ids, lengths = encode_distinct(data, offsets, partial(segment_spans, spaces=(0x20,)), encode, hasher)
             ids = np.insert(ids, np.cumsum(lengths), pieces.eos_id())
             yield pa.record_batch([batch.column("doc_id"), list_array(ids, lengths + 1)], ["doc_id", "ids"])

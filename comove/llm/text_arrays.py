@@ -58,6 +58,16 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 12 << 20,
+                  ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches of about ``size`` bytes of text, which bounds what a task holds, with their text bytes and offsets."""
+    for batch in batches:
+        data, offsets = text_buffer(batch.column(column))
+        for first, last in row_slices(offsets, size):
+            yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
+                   offsets[first:last + 1] - offsets[first])
+
+
 class SpanHasher:
     """64-bit hashes of byte spans from running sums, so cost doesn't depend on span length.
 

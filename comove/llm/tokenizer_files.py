@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from comove.llm.text_arrays import SpanHasher, encode_distinct, segment_spans, text_buffer, word_spans
+from comove.llm.text_arrays import SpanHasher, encode_distinct, segment_spans, small_batches, word_spans
 
 #: How a byte-level vocabulary splits text before merging, white space included.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,6 +42,10 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+#: Words whose ids are kept from one batch to the next, about.
+KEPT_WORDS = 300_000
+
+
 class WordIds(dict):
     """Token ids of pre-split words, by the tokenizer's own merge model; each word is merged once."""
 
@@ -62,9 +66,11 @@ def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     split = regex.compile(pattern).findall
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
+    ids = WordIds(tokenizer.model)
 
     def encode(pieces: list[str]) -> list[list[int]]:
-        ids = WordIds(tokenizer.model)
+        if len(ids) > KEPT_WORDS:
+            ids.clear()
         if normalize:
             pieces = (piece.lower() if piece.isascii() else normalize(piece) for piece in pieces)
         return [ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
@@ -80,6 +86,5 @@ def encode_batches(batches: Iterator[pa.RecordBatch], encode: Callable, keep_spa
     Without ``keep_spaces`` the vocabulary must ignore white space.
     """
     hasher = SpanHasher()
-    for batch in batches:
-        data, offsets = text_buffer(batch.column(column))
+    for batch, data, offsets in small_batches(batches, column):
         yield batch, *encode_distinct(data, offsets, segment_spans if keep_spaces else word_spans, encode, hasher)
