@@ -11,10 +11,10 @@ with input hash-partitioned by ``market_id`` the per-asset windows, the
 pair generation and the per-pair windows all run without another shuffle.
 
 Rolling and exponentially weighted series avoid sliding-frame aggregates,
-which Spark re-evaluates over the whole frame for every row.  Instead each
-asset's returns are centred on their mean and turned into running sums; a
-pair then needs a single running sum of products, so the cost is linear in
-the number of days whatever the window or span.
+which Spark re-evaluates over the whole frame for every pair row.  Instead
+pairs use running sums of products that start anew every block of rows, so the
+cost is linear in the number of days whatever the window or span, and an extreme
+return is forgotten once it has left the window.
 """
 
 from __future__ import annotations
@@ -29,10 +29,6 @@ from comove.functions.columns import clamp_unit, guarded_corr
 M = "market_id"
 UNBOUNDED = Window.unboundedPreceding
 
-# Relative size under which a weighted variance counts as zero: the running
-# sums of a constant series cancel only to rounding error.
-VARIANCE_TOLERANCE = 1e-9
-
 # The exponential weights of one block span at most this ratio, so running
 # sums never overflow however long a series is.
 BLOCK_WEIGHT_RATIO = 1e-17
@@ -101,17 +97,14 @@ def correlation_matrix(returns: DataFrame, by: list[str] | None = None) -> DataF
 
 
 def _asset_running(returns: DataFrame, window: int) -> DataFrame:
-    """Per asset: row number, exact rolling std and rolling sum of centred values."""
+    """Per asset: row number, exact rolling std and rolling sum."""
     w = Window.partitionBy(M, "asset").orderBy("ts")
     frame = w.rowsBetween(-(window - 1), 0)
-    centred = F.col("ret") - F.avg("ret").over(Window.partitionBy(M, "asset"))
-    px = F.sum("x").over(w.rowsBetween(UNBOUNDED, 0))
     return (by_market(returns.select(M, "ts", "asset", "ret"))
-            .withColumn("x", centred)
+            .withColumn("x", F.col("ret"))
             .withColumn("rn", F.row_number().over(w))
             .withColumn("sd", F.stddev_samp("ret").over(frame))
-            .withColumn("px", px)
-            .withColumn("sx", F.col("px") - F.coalesce(F.lag("px", window).over(w), F.lit(0.0))))
+            .withColumn("sx", F.sum("ret").over(frame)))
 
 
 def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
@@ -121,17 +114,24 @@ def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
     undefined (an asset with zero std in the frame), are dropped whole.
     The input must be a complete panel (one row per asset on every day), as
     the returns table is.
+
+    The sum of products over a window is that of the current block up to the
+    day, plus that of the previous block from the window's first day on.
     """
     assets = _asset_running(returns, window)
     ok = (F.col("rn") >= window) & (F.col("sd") > 0)
-    pairs = pair_join(assets, [M, "ts"], ["x", "sd", "sx"], [F.min(F.when(ok, 1).otherwise(0)).alias("_ok")])
+    pairs = pair_join(assets, [M, "ts"], ["x", "sd", "sx", "rn"], [F.min(F.when(ok, 1).otherwise(0)).alias("_ok")])
     w = Window.partitionBy(M, "asset_a", "asset_b").orderBy("ts")
-    pxy = F.sum(F.col("x_a") * F.col("x_b")).over(w.rowsBetween(UNBOUNDED, 0))
-    sxy = F.col("pxy") - F.coalesce(F.lag("pxy", window).over(w), F.lit(0.0))
+    block = Window.partitionBy(M, "asset_a", "asset_b", "_blk").orderBy("ts")
+    product = F.col("x_a") * F.col("x_b")
+    head = F.sum(product).over(block.rowsBetween(UNBOUNDED, 0))
+    tail = F.sum(product).over(block.rowsBetween(0, Window.unboundedFollowing))
+    sxy = F.col("_head") + F.when(F.col("rn_a") % window == 0, 0.0).otherwise(F.lag("_tail", window - 1).over(w))
     cov = (F.col("sxy") - F.col("sx_a") * F.col("sx_b") / window) / (window - 1)
     corr = F.when(F.col("asset_a") == F.col("asset_b"), F.lit(1.0)).otherwise(
         guarded_corr(cov, F.col("sd_a"), F.col("sd_b")))
-    upper = (pairs.withColumn("pxy", pxy).withColumn("sxy", sxy)
+    upper = (pairs.withColumn("_blk", F.floor((F.col("rn_a") - 1) / window))
+             .withColumn("_head", head).withColumn("_tail", tail).withColumn("sxy", sxy)
              .where(F.col("_ok") == 1)
              .select(M, "ts", "asset_a", "asset_b", corr.alias("corr")))
     return mirror(upper, [M, "ts"])
@@ -151,15 +151,17 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
     Rows are cut into blocks of B rows; each row is also copied into the next
     block, and inside a block the weight is λ^(start - i), so running sums stay
     finite for any series length and what a block omits weighs under 1e-17.
-    Null on the first row and whenever a variance is not positive; such days
-    are dropped whole.
+    Values are taken relative to the first one of their block, so later days
+    never change earlier ones.  Null on the first row and while an asset's
+    returns have all been equal; such days are dropped whole.
     """
     lam = 1.0 - 2.0 / (span + 1.0)
     size = ewma_block_size(span)
     w_asset = Window.partitionBy(M, "asset").orderBy("ts")
     whole = Window.partitionBy(M, "asset")
+    so_far = w_asset.rowsBetween(UNBOUNDED, 0)
     base = (by_market(returns.select(M, "ts", "asset", "ret"))
-            .withColumn("x", F.col("ret") - F.avg("ret").over(whole))
+            .withColumn("_moved", F.max("ret").over(so_far) > F.min("ret").over(so_far))
             .withColumn("_last", F.floor((F.count(F.lit(1)).over(whole) - 1) / size))
             .withColumn("rn", F.row_number().over(w_asset) - 1))
     home = F.floor(F.col("rn") / size)
@@ -170,13 +172,14 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
             .withColumn("blk", F.explode(blocks))
             .withColumn("wt", F.pow(F.lit(lam), F.col("blk") * size - F.col("rn"))))
     wb = Window.partitionBy(M, "asset", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)
-    assets = (rows.withColumn("sw", F.sum("wt").over(wb))
+    assets = (rows.withColumn("x", F.col("ret") - F.first("ret").over(wb))
+              .withColumn("sw", F.sum("wt").over(wb))
               .withColumn("sx", F.sum(F.col("wt") * F.col("x")).over(wb))
               .withColumn("sxx", F.sum(F.col("wt") * F.col("x") * F.col("x")).over(wb))
               .withColumn("mx", F.col("sx") / F.col("sw"))
               .withColumn("mxx", F.col("sxx") / F.col("sw"))
               .withColumn("var", F.col("mxx") - F.col("mx") * F.col("mx")))
-    positive = F.col("var") > F.lit(VARIANCE_TOLERANCE) * F.col("mxx")
+    positive = F.col("_moved") & (F.col("var") > 0)
     pairs = pair_join(assets, [M, "ts", "blk"], ["x", "wt", "sw", "mx", "var", "home"],
                       [F.min(F.when(positive, 1).otherwise(0)).alias("_ok")])
     wp = Window.partitionBy(M, "asset_a", "asset_b", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)

@@ -193,7 +193,8 @@ def silhouette_scores(distances: DataFrame, labels: DataFrame, keys=(M,)) -> Dat
             .select(*keys, "n_clusters", "score"))
 
 
-def _smacof(delta, rng, max_iter=300, eps=1e-9):
+def _smacof(delta, rng, max_iter=200_000, eps=1e-6, patience=200):
+    """Lower the stress until ``patience`` steps gain less than a share ``eps``; raises if they never do."""
     n = len(delta)
     X = rng.uniform(size=(n, 2))
     iu = np.triu_indices(n, 1)
@@ -203,20 +204,20 @@ def _smacof(delta, rng, max_iter=300, eps=1e-9):
         return float(((d - delta)[iu] ** 2).sum()), d
 
     start, d = stress(X)
-    current = start
-    for _ in range(max_iter):
+    current = earlier = start
+    for step in range(1, max_iter + 1):
         with np.errstate(divide="ignore", invalid="ignore"):
             ratio = np.where(d > 0, delta / d, 0.0)
         B = -ratio
         np.fill_diagonal(B, 0.0)
         np.fill_diagonal(B, -B.sum(axis=1))
         X = B @ X / n
-        new, d = stress(X)
-        if current - new <= eps * max(current, 1e-300):
-            current = new
-            break
-        current = new
-    return X, start, current
+        current, d = stress(X)
+        if step % patience == 0:
+            if earlier - current <= eps * earlier or current < 1e-20:
+                return X, start, current
+            earlier = current
+    raise RuntimeError(f"the map of {n} points didn't settle in {max_iter} steps")
 
 
 def _mds_group(seed: int):

@@ -11,6 +11,9 @@ classification → report
 
 from __future__ import annotations
 
+import logging
+import traceback
+
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.operators import classify, correlation, panel, regimes, stats, structure
@@ -20,6 +23,8 @@ from comove.sources.snapshots import SNAPSHOT_COLUMNS, check_schema, clean_snaps
 
 M = "market_id"
 
+log = logging.getLogger(__name__)
+
 STAGES = ["ingest", "returns", "describe", "correlations", "regimes", "pca", "clustering",
           "classification", "report"]
 
@@ -165,6 +170,7 @@ def run_analysis(spark: SparkSession, tables: str, out: str, p: Parameters = DEF
     """Run the stages in order, stopping at the first one that raises.
 
     Returns ``(stage, position, status)`` with 'done', 'failed' or 'not run'.
+    A failed stage's error is logged and stored as the table ``errors``.
     """
     statuses, failed = [], False
     for pos, stage in enumerate(stages or STAGES, start=1):
@@ -175,6 +181,9 @@ def run_analysis(spark: SparkSession, tables: str, out: str, p: Parameters = DEF
             run_stage(spark, stage, tables, out, p)
             statuses.append((stage, pos, "done"))
         except Exception:
+            log.exception("stage %s failed", stage)
+            storage.write_table(spark.createDataFrame([(stage, traceback.format_exc())], "stage string, error string"),
+                                out, "errors")
             failed = True
             statuses.append((stage, pos, "failed"))
     return spark.createDataFrame(statuses, "stage string, position int, status string")

@@ -57,14 +57,17 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test), a fresh folder under the
-    system temporary directory is created and registered, so ``checkpoint()``
-    and job outputs have somewhere to go.
+    When a local session names none, a fresh folder under the system temporary
+    directory is created and registered, so ``checkpoint()`` and job outputs
+    have somewhere to go.  On a cluster that is an error: executors couldn't
+    see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         path = tempfile.mkdtemp(prefix="comove-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

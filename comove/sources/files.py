@@ -45,6 +45,7 @@ def read_price_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """One row per data line: market from the folder, asset from the file name."""
     df = (spark.read.schema(PRICE_FILE_SCHEMA)
           .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+          .option("columnPruning", False)  # else only the needed columns' names are checked
           .csv(paths))
     path = F.col("_metadata.file_path")
     return df.select(
@@ -54,6 +55,12 @@ def read_price_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.col("price"))
 
 
+def _day_text(ts: str) -> F.Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
+
+
 def _cell(value: F.Column) -> F.Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
@@ -72,7 +79,7 @@ def write_wide(df: DataFrame, root: str, row_keys: list[str], column: str, value
             .join(names, M))
     cells = F.transform("_cols", lambda c: F.coalesce(F.element_at("_v", c), F.lit("")))
     data = rows.select(M, F.lit(1).alias("_kind"), F.col("ts").alias("_ts"), *[F.col(k).alias(f"_{k}") for k in extra],
-                       F.concat_ws(",", F.date_format("ts", "yyyy-MM-dd"), *[F.col(k) for k in extra],
+                       F.concat_ws(",", _day_text("ts"), *[F.col(k) for k in extra],
                                    F.array_join(cells, ",")).alias("value"))
     header = names.select(M, F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("_ts"),
                           *[F.lit(None).cast("string").alias(f"_{k}") for k in extra],
@@ -98,8 +105,8 @@ def read_wide(spark: SparkSession, root: str, id_columns: int = 1) -> DataFrame:
     key = F.col("_f")[1] if id_columns > 1 else F.lit(None).cast("string")
     joined = data.join(headers, M).select(
         M, parse_snap_day(F.col("_f")[0]).alias("ts"), key.alias("key"),
-        F.arrays_zip(F.slice("_h", skip + 1, 1 << 20).alias("name"),
-                     F.slice("_f", skip + 1, 1 << 20).alias("cell")).alias("_z"))
+        F.arrays_zip(F.slice("_h", skip + 1, F.size("_h")).alias("name"),
+                     F.slice("_f", skip + 1, F.size("_f")).alias("cell")).alias("_z"))
     return joined.select(M, "ts", "key", F.inline("_z")).withColumn(
         "cell", F.when(F.col("cell") != "", F.col("cell")))
 
@@ -122,7 +129,7 @@ def read_matrix_series(spark: SparkSession, root: str) -> DataFrame:
         M, F.col("_f").alias("_h"), (F.col("_f")[1] == "asset_a").alias("_stacked")).distinct()
     data = lines.where(F.col("_f")[0] != DAY).join(headers, M)
     start = F.when(F.col("_stacked"), 3).otherwise(2)
-    zipped = F.arrays_zip(F.slice("_h", start, 1 << 20).alias("name"), F.slice("_f", start, 1 << 20).alias("cell"))
+    zipped = F.arrays_zip(F.slice("_h", start, F.size("_h")).alias("name"), F.slice("_f", start, F.size("_f")).alias("cell"))
     out = data.select(M, parse_snap_day(F.col("_f")[0]).alias("ts"),
                       F.when(F.col("_stacked"), F.col("_f")[1]).alias("asset_a"), zipped.alias("_z"))
     return (out.select(M, "ts", "asset_a", F.inline("_z"))

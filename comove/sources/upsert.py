@@ -5,9 +5,9 @@ upsert touches only the buckets its batch hits: those buckets are read
 (dynamic partition pruning through the semi-join on the bucket column),
 merged with the batch under the winner rule, staged in the shared folder,
 and written back with dynamic partition overwrite, so the cost follows the
-batch and not the whole table.  A batch id that was already applied is
-skipped, and applying the same records twice gives the same table anyway
-because the winner rule is a maximum.
+batch and not the whole table.  Applying the same records twice gives the same
+table, because the winner rule is a maximum.  A stop while buckets are being
+replaced loses nothing: the next upsert first publishes the staged rows again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ TABLE_SCHEMA = ("market_id long, asset string, ts timestamp, price double, snap_
 
 
 class CleanPriceTable:
-    """Clean prices stored under ``root/prices``, with quarantine and batch log beside it."""
+    """Clean prices stored under ``root/prices``, with quarantine and staged rows beside it."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
@@ -59,15 +59,27 @@ class CleanPriceTable:
         (clean.select(*CLEAN_COLUMNS, self._bucket()).write.mode("overwrite")
          .partitionBy("bucket").parquet(self.table))
 
-    def applied(self, batch_id: str) -> bool:
-        return storage.table_complete(self.spark, self.root, f"batches/{batch_id}")
+    def _note_publishing(self, names: list[str]) -> None:
+        storage.write_table(self.spark.createDataFrame([(name,) for name in names], "staged string"),
+                            self.root, "publishing")
 
-    def upsert(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge raw feed records into the table; False when the batch was already applied."""
-        if self.applied(batch_id):
-            return False
+    def _publish(self, name: str) -> None:
+        """Replace the buckets of a staged table."""
+        (storage.read_table(self.spark, self.root, name).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.table))
+        self._note_publishing([])
+
+    def recover(self) -> None:
+        """Finish the replacement that an earlier upsert had begun."""
+        if storage.table_complete(self.spark, self.root, "publishing"):
+            for row in storage.read_table(self.spark, self.root, "publishing").collect():
+                self._publish(row.staged)
+
+    def upsert(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge raw feed records into the table; ``batch_id`` names its quarantine and staged rows."""
         check_schema(batch, SNAPSHOT_COLUMNS)
         self.ensure()
+        self.recover()
         storage.write_table(quarantined(batch), self.root, f"quarantine/{batch_id}")
         incoming = (typed_rows(batch).where(F.col("ts").isNotNull()).select(*CLEAN_COLUMNS)
                     .withColumn("bucket", self._bucket()))
@@ -75,10 +87,6 @@ class CleanPriceTable:
         stored = self._stored().join(touched, "bucket", "left_semi")
         merged = pick_latest(stored.select(*CLEAN_COLUMNS).unionByName(incoming.select(*CLEAN_COLUMNS))
                              ).repartition("market_id")
-        staged = storage.write_and_read(self.spark, merged.select(*CLEAN_COLUMNS, self._bucket()),
-                                        self.root, f"staging/{batch_id}")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.table))
-        storage.write_table(self.spark.createDataFrame([(batch_id,)], "batch_id string"),
-                            self.root, f"batches/{batch_id}")
-        return True
+        storage.write_table(merged.select(*CLEAN_COLUMNS, self._bucket()), self.root, f"staging/{batch_id}")
+        self._note_publishing([f"staging/{batch_id}"])
+        self._publish(f"staging/{batch_id}")

@@ -4,7 +4,7 @@ Snapshot files are read with Structured Streaming.  Each micro-batch is
 handed to ``foreachBatch``, which
 
 1. upserts the batch into the bucketed clean prices table (quarantining
-   rejected records), skipping a batch id that was already applied, and
+   rejected records), and
 2. recomputes the derived tables (stress flags, rolling correlation, ...)
    for the market buckets the batch touched, replacing exactly those bucket
    partitions.
@@ -38,7 +38,11 @@ Derivation = Callable[[DataFrame], DataFrame]
 
 
 class DerivedTable:
-    """A per-market result of the clean prices, stored partitioned by the same bucket."""
+    """A per-market result of the clean prices, stored partitioned by the same bucket.
+
+    Every refreshed bucket also holds one row without a market, so that a bucket
+    whose result has become empty is replaced like any other.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, compute: Derivation):
         self.spark, self.root, self.name, self.compute = spark, root.rstrip("/"), name, compute
@@ -48,12 +52,13 @@ class DerivedTable:
         clean = prices.buckets_of(touched)
         result = self.compute(clean.drop("bucket").repartition("market_id"))
         bucketed = result.withColumn("bucket", F.pmod(F.xxhash64("market_id"), F.lit(prices.buckets)).cast("int"))
+        bucketed = bucketed.unionByName(touched.select("bucket"), allowMissingColumns=True)
         staged = storage.write_and_read(self.spark, bucketed, self.root, f"staging/{self.name}/{batch_id}")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("bucket")
+        return derived(self.spark, self.root, self.name)
 
 
 def process_batch(prices: CleanPriceTable, derived: list[DerivedTable], batch: DataFrame, batch_id: str) -> None:
@@ -100,4 +105,5 @@ def clean_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derived(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}").drop("bucket")
+    """The current rows of a derived table."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}").where("market_id is not null").drop("bucket")
