@@ -71,8 +71,8 @@ def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list
     def encode(pieces: list[str]) -> list[list[int]]:
         if len(ids) > KEPT_WORDS:
             ids.clear()
-        if normalize:
-            pieces = (piece.lower() if piece.isascii() else normalize(piece) for piece in pieces)
+        if normalize:  # up to U+012F this is lower case alone
+            pieces = (piece.lower() if max(piece, default="") < "\u0130" else normalize(piece) for piece in pieces)
         return [ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
                 for words in map(split, pieces)]
 
