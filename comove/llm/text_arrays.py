@@ -58,7 +58,7 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 12 << 20,
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 5 << 20,
                   ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches of about ``size`` bytes of text, which bounds what a task holds, with their text bytes and offsets."""
     for batch in batches:

@@ -43,7 +43,7 @@ def byte_letters() -> dict[int, str]:
 
 
 #: Words whose ids are kept from one batch to the next, about.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 
 
 class WordIds(dict):
@@ -68,13 +68,21 @@ def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
     ids = WordIds(tokenizer.model)
 
+    def piece_ids(piece: str) -> list[int]:
+        if piece.isascii():
+            if normalize:
+                piece = piece.lower()
+            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():  # one word, however it is split
+                return ids[piece]
+        elif normalize:  # up to U+012F this is lower case alone
+            piece = piece.lower() if max(piece) < "\u0130" else normalize(piece)
+        words = split(piece)
+        return ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
+
     def encode(pieces: list[str]) -> list[list[int]]:
         if len(ids) > KEPT_WORDS:
             ids.clear()
-        if normalize:  # up to U+012F this is lower case alone
-            pieces = (piece.lower() if max(piece, default="") < "\u0130" else normalize(piece) for piece in pieces)
-        return [ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
-                for words in map(split, pieces)]
+        return list(map(piece_ids, pieces))
 
     return encode
 
