@@ -309,8 +309,10 @@ FROM (SELECT DISTINCT market_id, asset FROM rets)""",
     "ewma_correlation": _with(EWMA) + "\nSELECT * FROM ewma",
     "mean_pair_correlation": _with(REPORT_MATRIX) + "\nSELECT * FROM mean_pair",
     "symmetrize": _with(REPORT_MATRIX) + "\nSELECT * FROM report",
-    "asset_mean_correlation": _with(ROLLING) + r"""
-SELECT 'rolling' AS series, market_id, ts, asset_b AS asset, avg(corr) AS mean_corr FROM rolling GROUP BY market_id, ts, asset_b""",
+    "asset_mean_correlation": _with(ROLLING + EWMA.removeprefix(RETURNS)) + r"""
+SELECT 'rolling' AS series, market_id, ts, asset_b AS asset, avg(corr) AS mean_corr FROM rolling GROUP BY market_id, ts, asset_b
+UNION ALL
+SELECT 'ewma', market_id, ts, asset_b, avg(corr) FROM ewma GROUP BY market_id, ts, asset_b""",
     "market_correlation": _with(REPORT_MATRIX) + r"""
 SELECT market_id, coalesce(avg(CASE WHEN asset_a <> asset_b THEN corr END), 0.0) AS value FROM report GROUP BY market_id""",
     "correlation_band": _with(REPORT_MATRIX) + r"""

@@ -28,6 +28,22 @@ log = logging.getLogger(__name__)
 STAGES = ["ingest", "returns", "describe", "correlations", "regimes", "pca", "clustering",
           "classification", "report"]
 
+#: The stages whose tables each stage reads.
+READS_FROM = {
+    "ingest": (), "returns": ("ingest",), "describe": ("returns",), "correlations": ("returns",),
+    "regimes": ("returns", "correlations"), "pca": ("returns",), "clustering": ("returns", "describe"),
+    "classification": ("correlations", "regimes"), "report": ("regimes", "clustering", "classification"),
+}
+
+
+def required_stages(last: str) -> list[str]:
+    """``last`` and all stages that it depends on, in running order."""
+    needed = {last}
+    for stage in reversed(STAGES):
+        if stage in needed:
+            needed.update(READS_FROM[stage])
+    return [stage for stage in STAGES if stage in needed]
+
 
 def by_market(df: DataFrame) -> DataFrame:
     """Hash-partition a stored table by market once; later per-market steps reuse it."""

@@ -69,7 +69,7 @@ def drop_incomplete_days(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def zero_filled_returns(spark: SparkSession, tables: str) -> DataFrame:
-    return panel.zero_filled_returns(simple_returns(spark, tables))
+    return panel.zero_filled_returns(storage.materialize(simple_returns(spark, tables)))
 
 
 def build_returns_panel(spark: SparkSession, tables: str) -> DataFrame:
@@ -146,9 +146,11 @@ def symmetrize(spark: SparkSession, tables: str) -> DataFrame:
     return chain.report_matrix(rolling_correlation(spark, tables))
 
 
-def asset_mean_correlation(spark: SparkSession, tables: str, series: str = "rolling") -> DataFrame:
-    source = rolling_correlation if series == "rolling" else ewma_correlation
-    return corr_ops.asset_mean_correlation(source(spark, tables), series)
+def asset_mean_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean correlation of each asset and day in both series, 'rolling' and 'ewma'."""
+    _, rolling, ewma = _series(spark, tables)
+    return (corr_ops.asset_mean_correlation(rolling, "rolling")
+            .unionByName(corr_ops.asset_mean_correlation(ewma, "ewma")))
 
 
 def market_correlation(spark: SparkSession, tables: str) -> DataFrame:
@@ -202,17 +204,22 @@ def stress_flags(spark: SparkSession, tables: str) -> DataFrame:
     return chain.flags(_returns(spark, tables))
 
 
+def _flags_once(spark, tables):
+    """Flags computed once and checkpointed, for queries that read them more than once."""
+    return storage.materialize(stress_flags(spark, tables))
+
+
 def stress_periods(spark: SparkSession, tables: str) -> DataFrame:
     return reg_ops.stress_periods(stress_flags(spark, tables), DEFAULTS.min_stress_days)
 
 
 def normal_periods(spark: SparkSession, tables: str) -> DataFrame:
-    flags = stress_flags(spark, tables)
+    flags = _flags_once(spark, tables)
     return reg_ops.normal_periods(reg_ops.stress_periods(flags, DEFAULTS.min_stress_days), flags)
 
 
 def regime_timeline(spark: SparkSession, tables: str) -> DataFrame:
-    return chain.timeline(stress_flags(spark, tables))
+    return chain.timeline(_flags_once(spark, tables))
 
 
 def regime_returns(spark: SparkSession, tables: str) -> DataFrame:
@@ -229,7 +236,7 @@ def regime_volatility(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def regime_counts(spark: SparkSession, tables: str) -> DataFrame:
-    flags = stress_flags(spark, tables)
+    flags = _flags_once(spark, tables)
     return reg_ops.regime_counts(flags, reg_ops.stress_periods(flags, DEFAULTS.min_stress_days))
 
 
@@ -336,7 +343,7 @@ def label_days_by_window(spark: SparkSession, tables: str) -> DataFrame:
     windows = snap_ops.read_table(spark, tables, "regime_windows")
     _, rejected = feat_ops.clean_windows(windows)
     storage.write_table(rejected, run_dir(spark, "windows"), "rejected_windows")
-    return feat_ops.label_days_by_window(market_return(spark, tables), windows)
+    return feat_ops.label_days_by_window(storage.materialize(market_return(spark, tables)), windows)
 
 
 def threshold_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -407,8 +414,9 @@ def cluster_members(spark: SparkSession, tables: str) -> DataFrame:
 # -- jobs --------------------------------------------------------------------
 
 def _run_until(spark, tables, name, last, table):
+    """Run a stage after those it reads from, and return one of its tables."""
     out = run_dir(spark, name)
-    for stage in pipeline.STAGES[:pipeline.STAGES.index(last) + 1]:
+    for stage in pipeline.required_stages(last):
         pipeline.run_stage(spark, stage, tables, out)
     return storage.read_table(spark, out, table)
 

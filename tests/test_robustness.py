@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comove.operators.correlation import ewma_correlation, rolling_correlation
+from comove.plans import pipeline
 from comove.plans.ranking import global_rank
 from comove.sources.files import PRICE_FILE_SCHEMA, read_price_files, read_wide_panel, write_wide
 from comove.sources.upsert import CleanPriceTable
@@ -107,3 +108,9 @@ def test_emptied_result_leaves_the_derived_table(spark, tmp_path):
         table.upsert(batch, f"batch-{number}")
         cheap.refresh(table, table.touched_buckets(batch), f"batch-{number}")
         assert cheap.current().count() == left
+
+
+def test_a_stage_runs_only_after_those_it_reads_from():
+    assert pipeline.required_stages("pca") == ["ingest", "returns", "pca"]
+    assert pipeline.required_stages("clustering") == ["ingest", "returns", "describe", "clustering"]
+    assert pipeline.required_stages("report") == [stage for stage in pipeline.STAGES if stage != "pca"]
