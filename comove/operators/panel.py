@@ -91,3 +91,31 @@ def zero_filled_returns(returns: DataFrame) -> DataFrame:
                .select(M, "ts", F.explode(F.array_except("_all", "_have")).alias("asset"))
                .withColumn("ret", F.lit(0.0)))
     return r.unionByName(missing)
+
+
+def history_losses(clean: DataFrame) -> DataFrame:
+    """How much of its market's common history each asset costs.
+
+    ``missing_days`` are the market's days without the asset, ``gap_days`` those
+    of them between its first and last day, and ``blocked_days`` those on which
+    it alone is missing.  ``aligned_days`` have all assets.  A null price counts
+    as present.
+    """
+    market = Window.partitionBy(M)
+    rows = clean.select(M, "ts", "asset").withColumns({
+        "present": F.count("*").over(Window.partitionBy(M, "ts")),
+        "day": F.dense_rank().over(market.orderBy("ts")),
+        "others": _n_assets() - 1,
+    })
+    assets = rows.groupBy(M, "asset").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_days"),
+        F.min("day").alias("first"), F.max("day").alias("last"), F.first("others").alias("others"),
+        F.count_if(F.col("present") == F.col("others")).alias("one_missing"),
+        F.count_if(F.col("present") > F.col("others")).alias("aligned_days"))
+    # A day that lacks one asset has a row for each of the others.
+    one_missing = (F.sum("one_missing").over(market) / F.greatest("others", F.lit(1))).cast("long")
+    return assets.select(
+        M, "asset", "first_ts", "last_ts", "n_days",
+        (F.max("last").over(market) - F.col("n_days")).alias("missing_days"),
+        (F.col("last") - F.col("first") + 1 - F.col("n_days")).alias("gap_days"),
+        (one_missing - F.col("one_missing")).alias("blocked_days"), "aligned_days")

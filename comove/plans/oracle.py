@@ -309,6 +309,19 @@ FROM (SELECT DISTINCT market_id, asset FROM rets)""",
     "ewma_correlation": _with(EWMA) + "\nSELECT * FROM ewma",
     "mean_pair_correlation": _with(REPORT_MATRIX) + "\nSELECT * FROM mean_pair",
     "symmetrize": _with(REPORT_MATRIX) + "\nSELECT * FROM report",
+    "history_loss_audit": _with(CLEAN_PRICES) + r""",
+spans AS (SELECT market_id, asset, min(ts) AS first_ts, max(ts) AS last_ts FROM clean GROUP BY market_id, asset),
+per_day AS (SELECT market_id, ts, count(*) AS k FROM clean GROUP BY market_id, ts),
+sizes AS (SELECT market_id, count(*) AS n FROM spans GROUP BY market_id),
+cells AS (
+  SELECT s.market_id, s.asset, s.first_ts, s.last_ts, d.ts, d.k, z.n, c.ts IS NOT NULL AS here
+  FROM spans s JOIN per_day d USING (market_id) JOIN sizes z USING (market_id)
+  LEFT JOIN clean c ON c.market_id = s.market_id AND c.asset = s.asset AND c.ts = d.ts)
+SELECT market_id, asset, first_ts, last_ts, count(*) FILTER (WHERE here) AS n_days,
+       count(*) FILTER (WHERE NOT here) AS missing_days,
+       count(*) FILTER (WHERE NOT here AND ts > first_ts AND ts < last_ts) AS gap_days,
+       count(*) FILTER (WHERE NOT here AND k = n - 1) AS blocked_days, count(*) FILTER (WHERE k = n) AS aligned_days
+FROM cells GROUP BY market_id, asset, first_ts, last_ts""",
     "asset_mean_correlation": _with(ROLLING + EWMA.removeprefix(RETURNS)) + r"""
 SELECT 'rolling' AS series, market_id, ts, asset_b AS asset, avg(corr) AS mean_corr FROM rolling GROUP BY market_id, ts, asset_b
 UNION ALL

@@ -68,6 +68,11 @@ def drop_incomplete_days(spark: SparkSession, tables: str) -> DataFrame:
     return panel.drop_incomplete(simple_returns(spark, tables))
 
 
+def history_loss_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Assets that shorten their market's common history, and by how many days."""
+    return panel.history_losses(_clean(spark, tables))
+
+
 def zero_filled_returns(spark: SparkSession, tables: str) -> DataFrame:
     return panel.zero_filled_returns(storage.materialize(simple_returns(spark, tables)))
 
