@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Don|Doña"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@(?:[\w-]++\.)+\p{L}{2,}"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])"
+PHONE = (r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:(?:[ .-]?\d(?=[ .-]\d))*[ .-]?\d{2,4}){2,4}(?!\d)"
+         r"|(?<![\d-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])")
 NUMBER = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ACCOUNT = r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"
 SECRET = r"\b(?:AKIA|akia)[A-Za-z0-9]{16}\b|(?i:\bpassword ?[=:] ?)[^\s\"'!,;]{6,}|\b(?=\p{Alpha}*\d)[0-9a-fA-F]{32,64}\b"
 NAME = rf"\b(?:{TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}"
 ENTITY = "|".join((EMAIL, ADDRESS, PHONE, NUMBER, SECRET, ACCOUNT, NAME))
-#: A cheap sign that a text may hold an entity.
-SIGN = rf"\d{{3}}|\d\.\d|@|(?i:password|akia)|\b(?:{TITLES})\.? \p{{Lu}}"
+#: A cheap sign that a text may hold an entity; every text with an entity of any kind must show it.
+SIGN = (rf"\d{{3}}|\d\.\d|@|\+\d|\b[A-Z]{{2}}\d{{2}}|\b[0-9a-fA-F]{{32}}|(?i:password|akia)"
+        rf"|\b(?:{TITLES})\.? \p{{Lu}}")
 #: Beginnings and ends of entities that stay as they are.
 KEPT_START = rf"^(?:\+\d{{1,3}}(?=[ .(-])|AKIA|akia|(?i:password ?[=:] ?)|(?:{TITLES})\.? )"
 KEPT_END = r"(?:\.example)?\.\p{L}{2,}$"
