@@ -13,19 +13,20 @@ occur in the others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comove.llm.language_codes import fold
 from comove.llm.text_arrays import LOWER, SpanHasher, row_slices, text_buffer, word_spans
 
-#: Labelled documents of each kind to learn from, at most.
+#: Labelled documents of each kind to fit the field to, at most.
 SAMPLE_PER_LABEL = 1_000
 TOXIC_FROM = 0.3
 #: First bytes of a word that are features besides the whole word.
@@ -47,42 +48,106 @@ def word_features(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher):
     return starts, ends, words, hasher.many(data, starts, cuts) + kinds
 
 
-def explaining_features(features: np.ndarray, document: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The features that tell toxic documents, found greedily until each document is explained.
+def distinct_features(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher):
+    """The features of some texts, and each pair of a text and a feature that it has, once."""
+    _, _, words, features = word_features(data, offsets, hasher)
+    document = np.repeat(np.arange(len(words)), words)
+    once = np.unique(features[:, 0] + document.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]
+    kinds, feature = np.unique(features[once], return_inverse=True)
+    pairs = np.unique(np.repeat(document[once], features.shape[1]) * len(kinds) + feature.ravel())
+    return kinds, pairs // max(1, len(kinds)), pairs % max(1, len(kinds))
+
 
-    A feature must be in so many toxic documents that chance alone wouldn't
-    single out any.  Of features in the same documents (a word and its
-    beginning) one is taken.
+def count_features(labelled: DataFrame) -> DataFrame:
+    """In how many toxic and clean documents each ``feature`` is: ``toxic_docs``, ``clean_docs``.
+
+    Features in the same toxic documents have the same ``mark``.
     """
-    once = np.unique(features[:, 0] + document.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]
-    features, document = features[once], document[once]
-    kinds, feature = np.unique(features, return_inverse=True)
-    pairs = np.unique(np.repeat(document, features.shape[1]) * len(kinds) + feature.ravel())
-    document, feature = pairs // len(kinds), pairs % len(kinds)
-    clean = np.bincount(feature[~toxic[document]], minlength=len(kinds)) / max(1, (~toxic).sum())
-    inside = toxic[document]
-    document, feature = document[inside], feature[inside]
-    support = np.bincount(feature, minlength=len(kinds))
-    chance = min(max(toxic.mean(), 1e-3), 0.999) if len(toxic) else 0.5
-    telling = clean <= CLEAN_SHARE * support / max(1, toxic.sum())
-    telling &= support >= np.log(10 * len(kinds) + 1) / -np.log(chance)
-    mark = np.random.default_rng(5).random(len(toxic))
-    alike = np.unique(np.bincount(feature, mark[document], minlength=len(kinds)).round(6), return_index=True)[1]
-    distinct = np.zeros(len(kinds), bool)
-    distinct[alike] = True
-    kept = (telling & distinct)[feature]
-    document, feature = document[kept], feature[kept]
-    missing, chosen = np.full(len(toxic), EXPLANATIONS), []
-    while len(feature):
-        gains = np.bincount(feature, weights=missing[document] > 0, minlength=len(kinds))
-        best = int(gains.argmax())
-        if gains[best] < LEAST_GAIN:
-            break
-        chosen.append(best)
-        missing[document[feature == best]] -= 1
-        rest = feature != best
-        document, feature = document[rest], feature[rest]
-    return kinds[chosen]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher(LOWER)
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            toxic = batch.column("toxic").to_numpy(zero_copy_only=False) > 0
+            marks = batch.column("mark").to_numpy(zero_copy_only=False)
+            for first, last in row_slices(offsets, 1 << 20):
+                kinds, document, feature = distinct_features(data[offsets[first]:offsets[last]],
+                                                             offsets[first:last + 1] - offsets[first], hasher)
+                inside = toxic[first:last][document]
+                counts = [np.bincount(feature[inside], minlength=len(kinds)),
+                          np.bincount(feature[~inside], minlength=len(kinds)),
+                          np.bincount(feature[inside], marks[first:last][document[inside]], len(kinds)).astype(np.int64)]
+                yield pa.record_batch([pa.array(kinds.view(np.int64)), *map(pa.array, counts)],
+                                      ["feature", "toxic_docs", "clean_docs", "mark"])
+
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)).alias("mark")
+    return (labelled.select("text", "toxic", mark)
+            .mapInArrow(run, "feature long, toxic_docs long, clean_docs long, mark long").groupBy("feature")
+            .agg(*(F.sum(name).alias(name) for name in ("toxic_docs", "clean_docs", "mark"))))
+
+
+def telling_features(labelled: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """Features that tell toxic documents, by their counts in all ``toxic`` and ``clean`` documents.
+
+    A feature must be in so many toxic documents, and so few clean ones, that
+    chance alone wouldn't single out any.  What this takes is a number of
+    documents, not a share, so the words of a small language are found too.
+    Of features in the same documents (a word and its beginning) one is taken.
+    """
+    seen = Observation()
+    both = F.col("toxic_docs") + F.col("clean_docs")
+    rare = F.col("clean_docs") * toxic <= CLEAN_SHARE * F.col("toxic_docs") * clean
+    counts = (count_features(labelled).observe(seen, F.count("*").alias("kinds"))
+              .where(rare & (F.col("toxic_docs") >= LEAST_GAIN)).checkpoint())
+    chance = min(max(toxic / (toxic + clean), 1e-3), 0.999)
+    # Chernoff's bound on the chance of so many toxic documents among those with the feature.
+    surprise = F.col("toxic_docs") * F.log(F.col("toxic_docs") / both / chance) + F.when(
+        F.col("clean_docs") > 0, F.col("clean_docs") * F.log(F.col("clean_docs") / both / (1 - chance))).otherwise(0)
+    return (counts.where((F.col("toxic_docs") > chance * both) & (surprise >= math.log(10 * seen.get["kinds"] + 1)))
+            .groupBy("mark", "toxic_docs").agg(F.min_by(F.struct("feature", "clean_docs"), "feature").alias("one"))
+            .select("one.feature", "toxic_docs", "one.clean_docs").toArrow().sort_by("feature"))
+
+
+def count_explained(labelled: DataFrame, features: np.ndarray, support: np.ndarray) -> DataFrame:
+    """How many toxic documents each of the sorted ``features`` explains: ``feature`` and ``n``.
+
+    A document is explained by those of its features that most toxic documents have.
+    """
+    shared = labelled.sparkSession.sparkContext.broadcast((features, support))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (features, support), hasher = shared.value, SpanHasher(LOWER)
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for first, last in row_slices(offsets, 1 << 20):
+                kinds, document, feature = distinct_features(data[offsets[first]:offsets[last]],
+                                                             offsets[first:last + 1] - offsets[first], hasher)
+                kinds = kinds.view(np.int64)
+                place = np.minimum(np.searchsorted(features, kinds), len(features) - 1)
+                known = (features[place] == kinds)[feature]
+                document, place = document[known], place[feature[known]]
+                order = np.lexsort((place, -support[place], document))
+                document, place = document[order], place[order]
+                best = place[np.arange(len(place)) - np.searchsorted(document, document) < EXPLANATIONS]
+                found, counts = np.unique(best, return_counts=True)
+                yield pa.record_batch([pa.array(features[found]), pa.array(counts)], ["feature", "n"])
+
+    return (labelled.where("toxic > 0").select("text").mapInArrow(run, "feature long, n long")
+            .groupBy("feature").agg(F.sum("n").alias("n")))
+
+
+def explaining_features(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The few features that explain the toxic documents, sorted, and how much each speaks for the toxic state."""
+    sizes = {row.toxic: row["count"] for row in labelled.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
+    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
+    telling = telling_features(labelled, toxic, clean) if toxic else None
+    if not telling:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    features, inside, outside = (telling.column(i).to_numpy() for i in range(3))
+    explained = count_explained(labelled, features, inside).where(F.col("n") >= LEAST_GAIN).toArrow()
+    chosen = np.isin(features, explained.column("feature").to_numpy())
+    odds = np.log((inside + 0.5) / (toxic + 1)) - np.log((outside + 0.5) / (clean + 1))
+    order = np.argsort(features[chosen].view(np.uint64))
+    return features[chosen].view(np.uint64)[order], odds[chosen][order]
 
 
 @dataclass
@@ -162,34 +227,36 @@ def forward_backward(odds: np.ndarray, words: np.ndarray, moves: np.ndarray) ->
     return chance / (1 + chance), both
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 60) -> Chain:
-    """Learn the field from labelled documents by gradient ascent on the tags' likelihood."""
+def fit(texts: pa.Array, toxic: np.ndarray, telling: np.ndarray, odds: np.ndarray, steps: int = 60) -> Chain:
+    """Learn the field from labelled documents by gradient ascent on the tags' likelihood.
+
+    ``odds`` are the log odds of the toxic state for words with each of the
+    ``telling`` features; they hold for all documents and are kept.
+    """
     data, offsets = text_buffer(texts)
     _, _, words, features = word_features(data, offsets, SpanHasher(LOWER))
     document = np.repeat(np.arange(len(words)), words)
-    telling = np.sort(explaining_features(features, document, toxic))
     column, active = _active(features, telling)
     tagged = np.zeros(len(features), bool)
     tagged[column[toxic[document[column]]]] = True
-    weights, bias, moves = np.zeros(len(telling)), -4.0, np.zeros((2, 2))
+    bias, moves = -4.0, np.zeros((2, 2))
     place = np.arange(len(features)) - np.repeat(np.cumsum(words) - words, words)
     first = place % TRAINING_WORDS == 0
     chains = np.diff(np.append(np.flatnonzero(first), len(features)))
     seen_both = (tagged[1:] & tagged[:-1] & ~first[1:]).sum()
+
+    def scores() -> np.ndarray:
+        score = np.full(len(features), bias)
+        np.add.at(score, column, odds[active] - bias)
+        return score
+
     for step in range(steps):
         rate = 4.0 / (1 + step / 20)
-        score = np.full(len(features), bias)
-        np.add.at(score, column, weights[active])
-        chance, both = forward_backward(np.exp(np.clip(score, -30, 30)), chains, np.exp(moves))
-        error = tagged - chance
-        count = np.bincount(active, minlength=len(telling)) + 1
-        weights += rate * (np.bincount(active, error[column], minlength=len(telling)) / count - 0.002 * weights)
-        bias += rate * error.sum() / (tagged.sum() + chance.sum() + 1)
+        chance, both = forward_backward(np.exp(np.clip(scores(), -30, 30)), chains, np.exp(moves))
+        bias += rate * (tagged - chance).sum() / (tagged.sum() + chance.sum() + 1)
         moves[1, 1] += rate * (seen_both - both.sum()) / (seen_both + both.sum() + 10)
-    chain = Chain(telling, weights, bias, moves, np.zeros(3))
-    score = np.full(len(features), bias)
-    np.add.at(score, column, weights[active])
-    toxic_words = np.bincount(document, chain.marginals(score, words), minlength=len(words))
+    chain = Chain(telling, odds - bias, bias, moves, np.zeros(3))
+    toxic_words = np.bincount(document, chain.marginals(scores(), words), minlength=len(words))
     chain.document = _logistic(evidence(toxic_words, words), toxic)
     return chain
 
@@ -215,10 +282,13 @@ def _logistic(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Chain:
-    """Learn from up to ``sample_per_label`` toxic and as many clean documents (``doc_id``, ``text``, ``toxic``).
+    """Learn from labelled documents (``doc_id``, ``text``, ``toxic``).
 
-    They are those with the lowest hash of ``doc_id``.  Rows without a label
-    are left out; without a toxic document no word counts as toxic.
+    Toxic words are found by their counts in all of them.  How words pull each
+    other and make a document's score is fitted to up to ``sample_per_label``
+    toxic and as many clean documents, those with the lowest hash of ``doc_id``.
+    Rows without a label are left out; without a toxic document no word counts
+    as toxic.
     """
     labels = labelled.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     chosen = [labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_label)
@@ -227,7 +297,8 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL) -> Chai
     sample = labelled.where(F.col("doc_id").isin(keys) & F.col("toxic").isNotNull())
     table = sample.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     texts = table.column("text").combine_chunks()
-    return fit(texts, table.column("toxic").to_numpy().astype(float) > 0)
+    telling, odds = explaining_features(labelled.where("toxic is not null and doc_id is not null"))
+    return fit(texts, table.column("toxic").to_numpy().astype(float) > 0, telling, odds)
 
 
 def score_toxicity(docs: DataFrame, chain: Chain, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
