@@ -29,9 +29,10 @@ from comove.functions.columns import clamp_unit, guarded_corr
 M = "market_id"
 UNBOUNDED = Window.unboundedPreceding
 
-# The exponential weights of one block span at most this ratio, so running
-# sums never overflow however long a series is.
-BLOCK_WEIGHT_RATIO = 1e-17
+# What a block of the exponentially weighted series leaves out weighs less than
+# this, so even the square of an extreme return is forgotten by then; the weights
+# inside a block span twice as many powers of ten, which a double still holds.
+BLOCK_WEIGHT_RATIO = 1e-60
 
 
 def by_market(df: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def rolling_correlation(returns: DataFrame, window: int = 90) -> DataFrame:
 
 
 def ewma_block_size(span: float) -> int:
-    """Rows per block so that weights inside a block span at most 1e17."""
+    """Rows per block, so that a whole block ago weighs under ``BLOCK_WEIGHT_RATIO``."""
     lam = 1.0 - 2.0 / (span + 1.0)
     return max(1, int(math.ceil(math.log(BLOCK_WEIGHT_RATIO) / math.log(lam))))
 
@@ -146,13 +147,14 @@ def ewma_block_size(span: float) -> int:
 def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
     """Exponentially weighted Pearson matrix with weight λ^(t - i), λ = 1 - 2/(span + 1).
 
-    Weighted means m(z) = Σ w z / Σ w give
-    corr = (m(xy) - m(x) m(y)) / sqrt((m(x²) - m(x)²)(m(y²) - m(y)²)).
+    Variances and covariances grow by one term per row, the product of its
+    distances from the weighted means before it (times √(W' / W), with W' and W
+    the sums of weights before and after).  No large sums are ever subtracted,
+    so an extreme return on any row costs no precision.
+
     Rows are cut into blocks of B rows; each row is also copied into the next
     block, and inside a block the weight is λ^(start - i), so running sums stay
-    finite for any series length and what a block omits weighs under 1e-17.
-    Values are taken relative to the first one of their block, so later days
-    never change earlier ones.  Null on the first row and while an asset's
+    finite for any series length.  Null on the first row and while an asset's
     returns have all been equal; such days are dropped whole.
     """
     lam = 1.0 - 2.0 / (span + 1.0)
@@ -171,23 +173,21 @@ def ewma_correlation(returns: DataFrame, span: float = 60) -> DataFrame:
     rows = (base.withColumn("home", home)
             .withColumn("blk", F.explode(blocks))
             .withColumn("wt", F.pow(F.lit(lam), F.col("blk") * size - F.col("rn"))))
-    wb = Window.partitionBy(M, "asset", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)
-    assets = (rows.withColumn("x", F.col("ret") - F.first("ret").over(wb))
-              .withColumn("sw", F.sum("wt").over(wb))
-              .withColumn("sx", F.sum(F.col("wt") * F.col("x")).over(wb))
-              .withColumn("sxx", F.sum(F.col("wt") * F.col("x") * F.col("x")).over(wb))
-              .withColumn("mx", F.col("sx") / F.col("sw"))
-              .withColumn("mxx", F.col("sxx") / F.col("sw"))
-              .withColumn("var", F.col("mxx") - F.col("mx") * F.col("mx")))
-    positive = F.col("_moved") & (F.col("var") > 0)
-    pairs = pair_join(assets, [M, "ts", "blk"], ["x", "wt", "sw", "mx", "var", "home"],
+    block = Window.partitionBy(M, "asset", "blk").orderBy("ts")
+    wb = block.rowsBetween(UNBOUNDED, 0)
+    step = (F.col("ret") - F.lag("mean").over(block)) * F.sqrt(F.col("wt") * F.lag("sw").over(block) / F.col("sw"))
+    assets = (rows.withColumn("sw", F.sum("wt").over(wb))
+              .withColumn("mean", F.sum(F.col("wt") * F.col("ret")).over(wb) / F.col("sw"))
+              .withColumn("step", F.coalesce(step, F.lit(0.0)))
+              .withColumn("sq", F.sum(F.col("step") * F.col("step")).over(wb)))
+    positive = F.col("_moved") & (F.col("sq") > 0)
+    pairs = pair_join(assets, [M, "ts", "blk"], ["step", "sq", "home"],
                       [F.min(F.when(positive, 1).otherwise(0)).alias("_ok")])
     wp = Window.partitionBy(M, "asset_a", "asset_b", "blk").orderBy("ts").rowsBetween(UNBOUNDED, 0)
-    sxy = F.sum(F.col("wt_a") * F.col("x_a") * F.col("x_b")).over(wp)
-    cov = F.col("sxy") / F.col("sw_a") - F.col("mx_a") * F.col("mx_b")
+    together = F.sum(F.col("step_a") * F.col("step_b")).over(wp)
     corr = F.when(F.col("asset_a") == F.col("asset_b"), F.lit(1.0)).otherwise(
-        clamp_unit(cov / F.sqrt(F.col("var_a") * F.col("var_b"))))
-    upper = (pairs.withColumn("sxy", sxy)
+        clamp_unit(F.col("together") / (F.sqrt("sq_a") * F.sqrt("sq_b"))))
+    upper = (pairs.withColumn("together", together)
              .where((F.col("blk") == F.col("home_a")) & (F.col("_ok") == 1))
              .select(M, "ts", "asset_a", "asset_b", corr.alias("corr")))
     return mirror(upper, [M, "ts"])

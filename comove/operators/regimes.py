@@ -7,11 +7,16 @@ ordered partition whose size is bounded by its day count.
 
 from __future__ import annotations
 
+import heapq
+import math
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from comove.functions.columns import add_days, days_between
-from comove.operators.correlation import correlation_matrix, market_correlation
+from comove.operators.correlation import by_market, correlation_matrix, market_correlation
 
 M = "market_id"
 UNBOUNDED = Window.unboundedPreceding
@@ -46,20 +51,68 @@ def downside_volatility(downside: DataFrame, window: int = 14) -> DataFrame:
     return downside.select(M, "ts", vol.alias("downside_vol"))
 
 
-def expanding_quantile(vol: DataFrame, q: float = 0.85, min_periods: int = 365,
-                       value: str = "downside_vol") -> DataFrame:
-    """Exact linear-interpolated quantile of all values so far, current included.
+class RunningQuantile:
+    """Linear-interpolated quantile of a growing set; adding a value costs its logarithm.
 
-    Null while fewer than ``min_periods`` values are non-null.  The growing
-    frame only ever adds rows, so a later day never changes an earlier value.
+    ``low`` holds, negated, the values up to the quantile's position and
+    ``high`` the others, so the two values to interpolate are on top.
     """
-    return vol.select(M, "ts", _expanding_quantile(value, q, min_periods).alias("threshold"))
 
+    def __init__(self, q: float):
+        self.q, self.low, self.high = q, [], []
+
+    def add(self, x: float) -> None:
+        if self.low and x < -self.low[0]:
+            heapq.heappush(self.low, -x)
+        else:
+            heapq.heappush(self.high, x)
+        wanted = int(self.q * (len(self) - 1)) + 1
+        while len(self.low) < wanted:
+            heapq.heappush(self.low, -heapq.heappop(self.high))
+        while len(self.low) > wanted:
+            heapq.heappush(self.high, -heapq.heappop(self.low))
+
+    def __len__(self) -> int:
+        return len(self.low) + len(self.high)
+
+    def value(self) -> float:
+        position = self.q * (len(self) - 1)
+        share = position - int(position)
+        below = -self.low[0]
+        above = self.high[0] if share else below
+        return below if below == above else (1 - share) * below + share * above
+
+
+def with_threshold(vol: DataFrame, q: float = 0.85, min_periods: int = 365,
+                   value: str = "downside_vol") -> DataFrame:
+    """``vol`` with ``threshold``, the exact quantile of all its market's values so far, current included.
+
+    Null while fewer than ``min_periods`` values are non-null.  Every market's
+    rows stream through one task in ``ts`` order and each value is taken in
+    once, so the time is near-linear in the history; only the values
+    themselves stay in memory from one batch of rows to the next.
+    """
+    def run(batches):
+        market = seen = None
+        for batch in batches:
+            found = []
+            for key, x in zip(batch.column(M).to_pylist(), batch.column(value).to_pylist()):
+                if seen is None or key != market:
+                    market, seen = key, RunningQuantile(q)
+                if x is not None:
+                    seen.add(math.inf if math.isnan(x) else x)
+                found.append(seen.value() if len(seen) >= max(min_periods, 1) else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
+                                             [*batch.schema.names, "threshold"])
+
+    schema = T.StructType([*vol.schema.fields, T.StructField("threshold", T.DoubleType())])
+    return by_market(vol).sortWithinPartitions(M, "ts").mapInArrow(run, schema)
 
-def _expanding_quantile(value: str, q: float, min_periods: int) -> F.Column:
-    frame = Window.partitionBy(M).orderBy("ts").rowsBetween(UNBOUNDED, 0)
-    n = F.count(value).over(frame)
-    return F.when(n >= min_periods, F.percentile(value, q).over(frame))
+
+def expanding_quantile(vol: DataFrame, q: float = 0.85, min_periods: int = 365,
+                       value: str = "downside_vol") -> DataFrame:
+    """The threshold of each market row; a later day never changes an earlier one's."""
+    return with_threshold(vol.select(M, "ts", value), q, min_periods, value).select(M, "ts", "threshold")
 
 
 def stress_flags(returns: DataFrame, window: int = 14, q: float = 0.85,
@@ -67,13 +120,11 @@ def stress_flags(returns: DataFrame, window: int = 14, q: float = 0.85,
     """Downside volatility, its expanding quantile and the strict stress flag.
 
     ``is_stress`` is false whenever either value is null, so warm-up days are
-    normal.  All steps are windows over one market partition.
+    normal.
     """
-    down = downside_returns(market_return(returns))
-    vol = downside_volatility(down, window)
-    threshold = _expanding_quantile("downside_vol", q, min_periods)
+    vol = downside_volatility(downside_returns(market_return(returns)), window)
     flagged = F.coalesce(F.col("downside_vol") > F.col("threshold") * (1 + FLAG_MARGIN), F.lit(False))
-    return (vol.withColumn("threshold", threshold)
+    return (with_threshold(vol, q, min_periods)
             .select(M, "ts", "downside_vol", "threshold", flagged.alias("is_stress")))
 
 

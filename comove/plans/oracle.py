@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
 Each statement runs over the input tables registered as views under their
-names (``price_snaps``, ``markets``, ``regime_windows``, ``stress_scores``)
-and is an independent, deliberately plain restatement of a query: windows
-use ordinary sliding frames and exponential weights use λ^(-i) directly,
-rather than the blocked running sums of the Spark plans.  Tests compare the
-Spark queries with these statements.
+names (``price_snaps``, ``markets``, ``intraday_prices``, ...) and is an
+independent, deliberately plain restatement of a query: windows use ordinary
+sliding frames and exponential weights use λ^(-i) directly, rather than the
+blocked running sums of the Spark plans.  Tests compare the Spark queries with
+these statements.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ clean AS (
   WHERE rk = 1)"""
 
 # Alignment on days with every asset of the market, forward-filled returns, complete days.
-RETURNS = CLEAN_PRICES + r""",
+PANEL = r""",
 n_assets AS (SELECT market_id, count(DISTINCT asset) AS n FROM clean GROUP BY market_id),
 aligned AS (
   SELECT c.market_id, c.ts, c.asset, c.price
@@ -56,6 +56,15 @@ rets AS (
   JOIN n_assets USING (market_id)
   WHERE d.k = n_assets.n)"""
 
+RETURNS = CLEAN_PRICES + PANEL
+
+# The last valid tick of each asset and hour, in the shape of clean prices.
+HOURLY_PRICES = r"""
+clean AS (
+  SELECT market_id, asset, date_trunc('hour', ticked_at) AS ts, arg_max(price, (ticked_at, tick_id)) AS price
+  FROM intraday_prices WHERE price > 0 AND isfinite(price)
+  GROUP BY ALL)"""
+
 # Pairs of assets on the same day.
 PAIRS = r""",
 pairs AS (
@@ -123,7 +132,7 @@ report AS (
   FROM mean_pair m LEFT JOIN mean_pair t
     ON m.market_id = t.market_id AND m.asset_a = t.asset_b AND m.asset_b = t.asset_a)"""
 
-FLAGS = RETURNS + r""",
+FLAG_STEPS = r""",
 mret AS (SELECT market_id, ts, avg(ret) AS ret FROM rets GROUP BY market_id, ts),
 down AS (SELECT market_id, ts, CASE WHEN ret > 0 THEN 0.0 ELSE ret END AS downside FROM mret),
 dvol AS (
@@ -139,6 +148,8 @@ flags AS (
          coalesce(downside_vol > threshold * (1 + 1e-12), false) AS is_stress
   FROM thr)"""
 
+FLAGS = RETURNS + FLAG_STEPS
+
 PERIODS = FLAGS + r""",
 changes AS (
   SELECT market_id, ts, is_stress,
@@ -404,6 +415,11 @@ FROM mret d LEFT JOIN (SELECT * FROM hits WHERE rk = 1) h USING (market_id, ts)"
       AND w.start_ts <= to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400)
       AND (w.end_ts IS NULL OR to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400) <= w.end_ts)
   ) h ON h.market_id = p.market_id AND h.score_day = p.score_day AND h.rk = 1)""" + report_from("truth"),
+    "intraday_stress_job": _with(HOURLY_PRICES + PANEL + FLAG_STEPS) + "\nSELECT * FROM flags",
+    "read_saved_results": _with(REGIME_CORR) + r"""
+SELECT 'correlation' AS result, market_id, regime, asset_a, asset_b, corr AS value FROM rcorr
+UNION ALL
+SELECT 'volatility', market_id, regime, asset, asset, stddev_samp(ret) FROM tagged GROUP BY market_id, regime, asset""",
     "rolling_beta": _with(ROLLING_BETA) + "\nSELECT market_id, ts, asset, beta FROM beta WHERE n = 90",
     "regime_volatility_ratio": _with(VOLATILITY_RATIO) + r"""
 SELECT market_id, asset, normal_vol, stress_vol, ratio,

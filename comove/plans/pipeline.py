@@ -17,7 +17,7 @@ import traceback
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.operators import classify, correlation, panel, regimes, stats, structure
-from comove.plans import chain, storage
+from comove.plans import chain, report, storage
 from comove.plans.chain import DEFAULTS, Parameters
 from comove.sources.snapshots import SNAPSHOT_COLUMNS, check_schema, clean_snapshots, quarantined
 
@@ -31,7 +31,7 @@ STAGES = ["ingest", "returns", "describe", "correlations", "regimes", "pca", "cl
 #: The stages whose tables each stage reads.
 READS_FROM = {
     "ingest": (), "returns": ("ingest",), "describe": ("returns",), "correlations": ("returns",),
-    "regimes": ("returns", "correlations"), "pca": ("returns",), "clustering": ("returns", "describe"),
+    "regimes": ("returns",), "pca": ("returns",), "clustering": ("returns", "describe"),
     "classification": ("correlations", "regimes"), "report": ("regimes", "clustering", "classification"),
 }
 
@@ -82,9 +82,10 @@ def stage_describe(spark, tables, out, p) -> list[str]:
 
 def stage_correlations(spark, tables, out, p) -> list[str]:
     rets = _read(spark, out, "returns")
-    storage.write_table(chain.rolling(rets, p), out, "rolling_correlation")
+    rolling = storage.write_and_read(spark, chain.rolling(rets, p), out, "rolling_correlation")
+    storage.write_table(chain.report_matrix(rolling), out, "report_matrix")
     storage.write_table(chain.ewma(rets, p), out, "ewma_correlation")
-    return ["rolling_correlation", "ewma_correlation"]
+    return ["rolling_correlation", "report_matrix", "ewma_correlation"]
 
 
 def stage_regimes(spark, tables, out, p) -> list[str]:
@@ -98,12 +99,8 @@ def stage_regimes(spark, tables, out, p) -> list[str]:
     storage.write_table(regimes.regime_correlation(tagged), out, "regime_correlation")
     vols = storage.write_and_read(spark, regimes.regime_volatility(tagged), out, "regime_volatility")
     storage.write_table(regimes.volatility_ratio(vols), out, "regime_volatility_ratio")
-    stress = regimes.stress_periods(flags, p.min_stress_days)
-    storage.write_table(regimes.regime_transition(_read(spark, out, "rolling_correlation"), stress,
-                                                  p.transition_days), out, "correlation_regime_transition")
     return ["market_index", "stress_flags", "downside_volatility", "regime_timeline",
-            "regime_correlation", "regime_volatility", "regime_volatility_ratio",
-            "correlation_regime_transition"]
+            "regime_correlation", "regime_volatility", "regime_volatility_ratio"]
 
 
 def stage_pca(spark, tables, out, p) -> list[str]:
@@ -139,32 +136,22 @@ def stage_classification(spark, tables, out, p) -> list[str]:
     rolling = _read(spark, out, "rolling_correlation")
     ewma = _read(spark, out, "ewma_correlation")
     periods = _read(spark, out, "regime_timeline")
+    stress = regimes.stress_periods(_read(spark, out, "stress_flags"), p.min_stress_days)
+    storage.write_table(regimes.regime_transition(rolling, stress, p.transition_days), out,
+                        "correlation_regime_transition")
     feats = storage.write_and_read(spark, chain.feature_table(rolling, ewma), out, "correlation_features")
     split = chain.labelled_split(by_market(feats), periods, p)
     trained = storage.write_and_read(spark, chain.train(split, p), out, "forest_output")
     storage.write_table(classify.skipped_of(trained), out, "skipped_markets")
     storage.write_table(chain.held_out_report(trained, p), out, "classification_report")
     storage.write_table(classify.importances_of(trained), out, "feature_importance")
-    return ["correlation_features", "forest_output", "skipped_markets", "classification_report",
-            "feature_importance"]
+    return ["correlation_regime_transition", "correlation_features", "forest_output", "skipped_markets",
+            "classification_report", "feature_importance"]
 
 
 def stage_report(spark, tables, out, p) -> list[str]:
-    from comove.plans.report import market_report
-    parts = {
-        "rolling": _read(spark, out, "rolling_correlation"),
-        "regime_correlation": _read(spark, out, "regime_correlation"),
-        "flags": _read(spark, out, "stress_flags"),
-        "labels": _read(spark, out, "kmeans_clusters"),
-        "silhouette": _read(spark, out, "silhouette"),
-        "shares": _read(spark, out, "report_variance_shares"),
-        "classification": _read(spark, out, "classification_report"),
-        "returns": _read(spark, out, "returns"),
-    }
-    report, notes = market_report(parts, p)
-    storage.write_table(report, out, "market_report")
-    storage.write_table(notes, out, "report_notes")
-    return ["market_report", "report_notes"]
+    report.write_report(spark, out, p)
+    return ["market_report", "report_status"]
 
 
 STAGE_FUNCTIONS = {

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from comove.functions.columns import correlation_band as band_of
 from comove.operators import classify, correlation as corr_ops, features as feat_ops
 from comove.operators import panel, regimes as reg_ops, stats, structure
-from comove.plans import chain, pipeline, storage
+from comove.plans import chain, pipeline, results, storage
 from comove.plans.chain import DEFAULTS
 from comove.plans.ranking import global_rank
 from comove.session import run_dir
 from comove.sources import snapshots as snap_ops
+from comove.sources.ticks import hourly_prices
 
 M = "market_id"
 
@@ -209,6 +210,23 @@ def stress_flags(spark: SparkSession, tables: str) -> DataFrame:
     return chain.flags(_returns(spark, tables))
 
 
+def intraday_stress_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly stress flags from raw ticks; an hour counts when every asset of the market has a price."""
+    prices = hourly_prices(snap_ops.read_table(spark, tables, "intraday_prices"))
+    return chain.flags(chain.returns_from_clean(prices))
+
+
+def read_saved_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Save the regime correlations and volatilities, and load them again as a report would."""
+    out = run_dir(spark, "saved")
+    rets = _returns_once(spark, tables)
+    tagged = storage.materialize(reg_ops.regime_returns(rets, chain.flags(rets)))
+    storage.write_table(reg_ops.regime_correlation(tagged), out, "regime_correlation")
+    storage.write_table(reg_ops.regime_volatility(tagged), out, "regime_volatility")
+    cells, _ = results.regime_results(spark, out)
+    return cells
+
+
 def _flags_once(spark, tables):
     """Flags computed once and checkpointed, for queries that read them more than once."""
     return storage.materialize(stress_flags(spark, tables))

@@ -15,7 +15,7 @@ import pytest
 
 from comove.session import build_session
 
-TABLES = ["price_snaps", "markets", "listings", "regime_windows", "stress_scores"]
+TABLES = ["price_snaps", "markets", "listings", "regime_windows", "stress_scores", "intraday_prices"]
 
 
 def data_dir() -> str:

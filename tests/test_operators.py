@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal, localcontext
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from comove.operators import classify, correlation, features, panel, regimes, stats, structure
 from comove.sources import snapshots
+from comove.sources.ticks import hourly_prices
 
 M = 7
 
@@ -73,6 +75,38 @@ def test_expanding_quantile_interpolates(spark):
     assert got[:4] == [None] * 4 and got[4] == pytest.approx(6.4)
 
 
+def test_expanding_quantile_equals_sorting_every_prefix(spark):
+    rng = np.random.default_rng(4)
+    series = {1: np.round(rng.normal(size=3000), 2), 2: rng.normal(size=40), 3: np.zeros(0)}
+    gaps = {(1, i) for i in range(0, 3000, 7)}
+    rows = [(m, day(i), None if (m, i) in gaps else float(x)) for m, xs in series.items() for i, x in enumerate(xs)]
+    rng.shuffle(rows)
+    vol = spark.createDataFrame([(int(m), t, x) for m, t, x in rows], "market_id long, ts timestamp, downside_vol double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    try:
+        found = {(r.market_id, r.ts): r.threshold for r in regimes.expanding_quantile(vol, 0.85, 30).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == 3040
+    for m, xs in series.items():
+        for i in range(len(xs)):
+            known = [x for j, x in enumerate(xs[:i + 1]) if (m, j) not in gaps]
+            got = found[m, day(i).replace(tzinfo=None)]
+            assert got is None if len(known) < 30 else got == pytest.approx(np.quantile(known, 0.85), rel=1e-12)
+
+
+def test_hourly_price_is_that_of_the_last_valid_tick(spark):
+    at = dt.datetime(2023, 1, 1, 5, tzinfo=dt.timezone.utc)
+    later = at + dt.timedelta(minutes=59, seconds=59)
+    rows = [(1, "a", at, 10.0), (2, "a", later, 11.0), (3, "a", later, 12.0), (4, "a", later, None),
+            (5, "a", later, float("nan")), (6, "a", later, float("inf")), (7, "a", later, 0.0), (8, "b", later, -1.0),
+            (9, "b", at + dt.timedelta(hours=1), 7.0)]
+    found = hourly_prices(spark.createDataFrame(
+        [(i, M, a, t, p) for i, a, t, p in rows],
+        "tick_id long, market_id long, asset string, ticked_at timestamp, price double"))
+    assert sorted((r.asset, r.ts.hour, r.price) for r in found.collect()) == [("a", 5, 12.0), ("b", 6, 7.0)]
+
+
 def test_rolling_correlation_window_three(spark):
     rets = long_frame(spark, {"x": [1, 2, 3, 4], "y": [1, 3, 2, 5]})
     got = by_ts(correlation.rolling_correlation(rets, 3).where("asset_a = 'x' AND asset_b = 'y'"), "corr")
@@ -95,7 +129,7 @@ def test_flat_asset_removes_whole_days(spark):
 
 def test_ewma_matches_pandas_on_long_series(spark):
     rng = np.random.default_rng(1)
-    n = 2600
+    n = 9000
     x, y = rng.normal(size=n), rng.normal(size=n)
     y = 0.6 * x + 0.8 * y
     rets = long_frame(spark, {"x": list(x), "y": list(y)})
@@ -107,6 +141,26 @@ def test_ewma_matches_pandas_on_long_series(spark):
     np.testing.assert_allclose(got, want, atol=1e-9)
 
 
+@pytest.mark.parametrize("row", [0, 3, 150])
+def test_ewma_survives_an_extreme_return(spark, row):
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(scale=0.03, size=(2, 1100))
+    y += x
+    x[row] = 1e6
+    got = np.array([c for (c,) in by_ts(correlation.ewma_correlation(long_frame(spark, {"x": list(x), "y": list(y)}))
+                                        .where("asset_a = 'x' AND asset_b = 'y'"), "corr")])
+    with localcontext() as context:
+        context.prec = 50
+        keep, want = 1 - Decimal(2) / 61, []
+        sums = [Decimal(0)] * 6
+        for a, b in zip(map(Decimal, x.tolist()), map(Decimal, y.tolist())):
+            sums = [keep * s + z for s, z in zip(sums, (1, a, b, a * a, b * b, a * b))]
+            _, ma, mb, maa, mbb, mab = [s / sums[0] for s in sums]
+            spread = (maa - ma * ma) * (mbb - mb * mb)
+            want.append(float((mab - ma * mb) / spread.sqrt()) if spread else None)
+    np.testing.assert_allclose(got, want[1:], atol=1e-9)
+
+
 def test_rolling_matches_pandas(spark):
     rng = np.random.default_rng(2)
     x, y = rng.normal(size=400), rng.normal(size=400)
