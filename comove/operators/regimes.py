@@ -51,6 +51,12 @@ def downside_volatility(downside: DataFrame, window: int = 14) -> DataFrame:
     return downside.select(M, "ts", vol.alias("downside_vol"))
 
 
+def interpolated(position: float, below: float, above: float | None = None) -> float:
+    """Value at a fractional position between two neighbours in sorted order."""
+    share = position - int(position)
+    return below if not share or below == above else (1 - share) * below + share * above
+
+
 class RunningQuantile:
     """Linear-interpolated quantile of a growing set; adding a value costs its logarithm.
 
@@ -76,11 +82,7 @@ class RunningQuantile:
         return len(self.low) + len(self.high)
 
     def value(self) -> float:
-        position = self.q * (len(self) - 1)
-        share = position - int(position)
-        below = -self.low[0]
-        above = self.high[0] if share else below
-        return below if below == above else (1 - share) * below + share * above
+        return interpolated(self.q * (len(self) - 1), -self.low[0], *self.high[:1])
 
 
 def with_threshold(vol: DataFrame, q: float = 0.85, min_periods: int = 365,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from comove.functions.columns import correlation_band as band_of
 from comove.operators import classify, correlation as corr_ops, features as feat_ops
-from comove.operators import panel, regimes as reg_ops, stats, structure
+from comove.operators import groupings, panel, point_in_time as pit, pooled, portfolio
+from comove.operators import regimes as reg_ops, stats, structure
 from comove.plans import chain, pipeline, results, storage
 from comove.plans.chain import DEFAULTS
 from comove.plans.ranking import global_rank
@@ -216,6 +217,14 @@ def intraday_stress_job(spark: SparkSession, tables: str) -> DataFrame:
     return chain.flags(chain.returns_from_clean(prices))
 
 
+def point_in_time_stress_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """The stress flag known at the end of each day beside the one known today."""
+    typed = snap_ops.typed_rows(chain.snapshots(spark, tables))
+    versions = storage.materialize(pit.record_versions(typed, snap_ops.pick_latest))
+    known = pit.known_flags(versions, DEFAULTS.downside_window, DEFAULTS.stress_quantile, DEFAULTS.warm_up)
+    return pit.compare_with_final(known, chain.flags(chain.returns_from_clean(snap_ops.pick_latest(versions))))
+
+
 def read_saved_results(spark: SparkSession, tables: str) -> DataFrame:
     """Save the regime correlations and volatilities, and load them again as a report would."""
     out = run_dir(spark, "saved")
@@ -284,6 +293,14 @@ def regime_summary(spark: SparkSession, tables: str) -> DataFrame:
     return chain.regime_summary(rets, chain.flags(rets))
 
 
+def diversification_under_stress(spark: SparkSession, tables: str) -> DataFrame:
+    """Volatility of minimum-variance and equal weights per regime; both daily return series are written."""
+    rets = _returns_once(spark, tables)
+    series = storage.write_and_read(spark, portfolio.portfolio_returns(rets, DEFAULTS.rolling_window),
+                                    run_dir(spark, "diversification"), "portfolio_returns")
+    return portfolio.volatility_by_regime(series, chain.flags(rets))
+
+
 def stress_correlation_increase(spark: SparkSession, tables: str) -> DataFrame:
     """Markets ranked by how much their mean correlation rises on stress days."""
     rets = _returns_once(spark, tables)
@@ -362,6 +379,24 @@ def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     return classify.importances_of(_trained(spark, tables))
 
 
+def pooled_stress_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """One forest for all markets, scoring the latest days of each; its report and importances are written."""
+    feats, periods = _labelled(spark, tables)
+    labelled = storage.materialize(feat_ops.label_by_intervals(feats, periods))
+    split = pooled.split_by_day(labelled, DEFAULTS.test_share)
+    model = pooled.fit_pooled_forest(split.where("split = 'train'"), DEFAULTS.trees, seed=DEFAULTS.seed)
+    if model is None:
+        return spark.createDataFrame(
+            [], "market_id long, ts timestamp, label string, p_stress double, prediction string")
+    out = run_dir(spark, "pooled")
+    scored = storage.write_and_read(
+        spark, pooled.score(model, split.where("split = 'test'"), DEFAULTS.cutoff), out, "scores")
+    storage.write_table(pooled.pooled_report(scored), out, "classification_report")
+    storage.write_table(spark.createDataFrame(pooled.importances(model), "feature string, importance double"),
+                        out, "feature_importance")
+    return scored
+
+
 def label_days_by_window(spark: SparkSession, tables: str) -> DataFrame:
     windows = snap_ops.read_table(spark, tables, "regime_windows")
     _, rejected = feat_ops.clean_windows(windows)
@@ -422,6 +457,13 @@ def silhouette_sweep(spark: SparkSession, tables: str) -> DataFrame:
             .select(M, "k", "score"))
 
 
+def compare_clustering_methods(spark: SparkSession, tables: str) -> DataFrame:
+    """Two groups of assets per market and method, with the silhouette that says which split is clearest."""
+    matrix = _static_matrix(spark, tables)
+    labels = storage.materialize(groupings.two_groups(matrix, DEFAULTS.cluster_starts, DEFAULTS.seed))
+    return groupings.compare_groupings(matrix, labels)
+
+
 def mds_embedding(spark: SparkSession, tables: str) -> DataFrame:
     dist = correlation_distance(spark, tables)
     return structure.mds_map(dist, DEFAULTS.seed).select(M, "asset", "dim1", "dim2")

@@ -105,22 +105,24 @@ def _winner_key() -> F.Column:
     return micros.cast("decimal(38,0)") * _dec(KEY_SHIFT) + (snap.cast("decimal(38,0)") + _dec(SNAP_OFFSET))
 
 
-def pick_latest(rows: DataFrame) -> DataFrame:
+def pick_latest(rows: DataFrame, more_keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (market, asset, day): latest ``ingested_at``, then largest ``snap_id``.
 
+    ``more_keys`` are further columns that tell rows apart.
+
     One hash aggregate over the winner key with map-side partial
     aggregation: copies of a record collapse in the task that read them,
     before anything is shuffled, however many times the record was delivered,
     and no task has to sort its rows.
     """
     keyed = rows.withColumn("_key", _winner_key())
-    best = keyed.groupBy("market_id", "asset", "ts").agg(
+    best = keyed.groupBy("market_id", "asset", "ts", *more_keys).agg(
         F.max_by("price", "_key").alias("price"), F.max("_key").alias("_key"))
     snap_part = F.pmod(F.col("_key"), _dec(KEY_SHIFT))
     micros = F.expr(f"CAST((_key - pmod(_key, CAST('{KEY_SHIFT}' AS DECIMAL(38,0)))) "
                     f"div CAST('{KEY_SHIFT}' AS DECIMAL(38,0)) AS BIGINT)")
     return best.select(
-        "market_id", "asset", "ts", "price",
+        "market_id", "asset", "ts", *more_keys, "price",
         (snap_part - _dec(SNAP_OFFSET)).cast("long").alias("snap_id"),
         F.when(micros != MISSING_MICROS, F.timestamp_micros(micros)).alias("ingested_at"))
 
