@@ -285,6 +285,22 @@ def _with(body: str) -> str:
 ORACLES: dict[str, str] = {
     "normalize_prices": _with(CLEAN_PRICES) + "\nSELECT snap_id, market_id, asset, ts, price, ingested_at FROM norm",
     "ingest_price_snapshots": _with(CLEAN_PRICES) + "\nSELECT * FROM clean",
+    "publish_price_batches": _with(CLEAN_PRICES) + r"""
+, best AS (
+  SELECT market_id, asset, ts, CAST(date_trunc('quarter', ingested_at) AS DATE) AS batch_start,
+         arg_max(snap_id, (ingested_at, snap_id)) AS snap_id
+  FROM typed GROUP BY ALL),
+versions AS (
+  SELECT batch_start, CAST(date_trunc('month', ts) AS DATE) AS month_start, snap_id,
+         lag(snap_id) OVER (PARTITION BY market_id, asset, ts ORDER BY batch_start) AS before
+  FROM best),
+changes AS (
+  SELECT batch_start, month_start, count(*) FILTER (before IS NULL) AS n_added,
+         count(*) FILTER (before <> snap_id) AS n_replaced
+  FROM versions GROUP BY ALL)
+SELECT batch_start, month_start, n_added, n_replaced,
+       CAST(sum(n_added) OVER (PARTITION BY month_start ORDER BY batch_start) AS BIGINT) AS n_rows
+FROM changes WHERE n_added + n_replaced > 0""",
     "align_panel": _with(RETURNS) + "\nSELECT market_id, ts, asset, price FROM aligned",
     "simple_returns": _with(RETURNS) + "\nSELECT * FROM sret",
     "drop_incomplete_days": _with(RETURNS) + "\nSELECT * FROM rets",

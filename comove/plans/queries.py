@@ -20,6 +20,7 @@ from comove.plans.chain import DEFAULTS
 from comove.plans.ranking import global_rank
 from comove.session import run_dir
 from comove.sources import snapshots as snap_ops
+from comove.sources.published import PublishedPrices, utc_date
 from comove.sources.ticks import hourly_prices
 
 M = "market_id"
@@ -38,16 +39,26 @@ def ingest_price_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_late_snapshots(spark: SparkSession, tables: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
-    from comove.sources.upsert import CleanPriceTable
-    snaps = chain.snapshots(spark, tables)
-    early, late = snap_ops.split_at_cutoff(snaps, cutoff)
-    table = CleanPriceTable(spark, run_dir(spark, "merge"))
-    table.replace(snap_ops.clean_snapshots(early))
-    table.upsert(late, batch_id="after-cutoff")
-    table.upsert(late, batch_id="after-cutoff")
+    early, late = snap_ops.split_at_cutoff(chain.snapshots(spark, tables), cutoff)
+    table = PublishedPrices(spark, run_dir(spark, "merge"))
+    for batch_id, batch in (("up-to-cutoff", early), ("after-cutoff", late), ("after-cutoff", late)):
+        table.publish(batch, batch_id)
     return table.current()
 
 
+def publish_price_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the feed quarter by quarter of its arrival; a row per batch and month that it changed."""
+    arrived = F.trunc(utc_date("ingested_at"), "quarter")
+    snaps = chain.snapshots(spark, tables)
+    table, changed = PublishedPrices(spark, run_dir(spark, "published")), []
+    for (quarter,) in snaps.select(arrived).where(arrived.isNotNull()).distinct().sort(arrived).collect():
+        months = table.publish(snaps.where(arrived == F.lit(quarter)), str(quarter))
+        changed += [(quarter, *month) for month in months]
+        table.remove_superseded()
+    return spark.createDataFrame(
+        changed, "batch_start date, month_start date, n_added long, n_replaced long, n_rows long")
+
+
 # -- panel -----------------------------------------------------------------------
 
 def _clean(spark, tables):
