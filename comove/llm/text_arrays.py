@@ -17,6 +17,8 @@ import pyarrow as pa
 SPACES = (0x20, *range(0x09, 0x0E))
 #: For each byte, the lower-case one.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_LETTER = np.array([chr(byte).isalpha() and byte < 0x80 for byte in range(256)])
+_ASCII_MARK = np.array([0x20 < byte < 0x7F and not chr(byte).isalpha() for byte in range(256)])
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 #: First bytes of the UTF-8 characters among which non-ASCII white space and U+2581 lie.
@@ -115,6 +117,26 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: tuple[int, ...] =
     return starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
+def letter_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words cut further where Latin letters meet ASCII digits or punctuation, so fewer distinct ones are left.
+
+    No cut follows an apostrophe, as a tokenizer may keep it with the letters after it.
+    """
+    starts, ends, counts = word_spans(data, offsets)
+    if not len(starts):
+        return starts, ends, counts
+    letter, other = _LETTER[data], _ASCII_MARK[data]
+    lead = np.flatnonzero(data == 0xC3)  # U+00C0 to U+00FF: letters but for the signs of times and division
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    letter[lead] = letter[lead + 1] = True
+    cuts = letter[:-1] & other[1:] | other[:-1] & (data[:-1] != 0x27) & letter[1:]
+    cuts = np.flatnonzero(cuts) + 1
+    begins, stops = np.zeros((2, len(data) + 1), bool)
+    begins[starts] = begins[cuts] = stops[ends] = stops[cuts] = True
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(stops), np.diff(np.searchsorted(starts, offsets))
+
+
 def segment_spans(data: np.ndarray, offsets: np.ndarray, spaces: tuple[int, ...] = SPACES,
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts before the white space that follows a word, so the pieces join to the whole text.

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from comove.llm.text_arrays import SpanHasher, encode_distinct, segment_spans, small_batches, word_spans
+from comove.llm.text_arrays import LOWER, SpanHasher, encode_distinct, letter_spans, segment_spans, small_batches
 
 #: How a byte-level vocabulary splits text before merging, white space included.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -91,8 +91,8 @@ def encode_batches(batches: Iterator[pa.RecordBatch], encode: Callable, keep_spa
                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each batch with the ids of all its texts, one after the other, and the ids per text.
 
-    Without ``keep_spaces`` the vocabulary must ignore white space.
+    Without ``keep_spaces`` the vocabulary must ignore white space and letter case and split by ``WORD_PATTERN``.
     """
-    hasher = SpanHasher()
+    hasher = SpanHasher() if keep_spaces else SpanHasher(LOWER)
     for batch, data, offsets in small_batches(batches, column):
-        yield batch, *encode_distinct(data, offsets, segment_spans if keep_spaces else word_spans, encode, hasher)
+        yield batch, *encode_distinct(data, offsets, segment_spans if keep_spaces else letter_spans, encode, hasher)
