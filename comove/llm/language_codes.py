@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comove.llm.sharing import share_model
 from comove.llm.text_arrays import row_slices, text_buffer
 
 BUCKETS = 1 << 16
@@ -151,10 +152,10 @@ def identify(docs: DataFrame, model: CodeModel | None, carry: tuple[str, ...] =
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share_model(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared()
         for batch in batches:
             data, offsets = text_buffer(batch.column("_lowered"))
             for first, last in row_slices(offsets, 1 << 20):

@@ -68,6 +68,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size:
         for first, last in row_slices(offsets, size):
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
+        batch = data = offsets = None
+        pa.default_memory_pool().release_unused()  # Spark runs the next task in this process
 
 
 class SpanHasher:

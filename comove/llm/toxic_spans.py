@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comove.llm.language_codes import fold
-from comove.llm.text_arrays import LOWER, SpanHasher, row_slices, text_buffer, word_spans
+from comove.llm.sharing import share_model
+from comove.llm.text_arrays import LOWER, SpanHasher, row_slices, small_batches, text_buffer, word_spans
+from comove.session import run_dir
 
 #: Labelled documents of each kind to fit the field to, at most.
 SAMPLE_PER_LABEL = 1_000
@@ -307,32 +309,18 @@ def score_toxicity(docs: DataFrame, chain: Chain, carry: tuple[str, ...] = ("doc
     Spans are character offsets, end excluded, of runs of words that are more
     likely toxic than not.  Null and empty texts have a score but no span.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    shared = share_model(docs.sparkSession, chain)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain, hasher = shared.value, SpanHasher(LOWER)
-        for batch in batches:
-            data, offsets = text_buffer(batch.column("_text"))
-            scores, counts, found = [], [], []
-            for first, last in row_slices(offsets, 1 << 22):
-                part, bounds = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-                pieces = [word_features(part[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], hasher)
-                          for a, b in row_slices(bounds, 1 << 20)]
-                shift = [bounds[a] for a, _ in row_slices(bounds, 1 << 20)]
-                starts, ends = (np.concatenate([p[i] + s for p, s in zip(pieces, shift)]) for i in (0, 1))
-                words = np.concatenate([p[2] for p in pieces])
-                emitted = np.concatenate([chain.emissions(p[3]) for p in pieces])
-                chance = chain.marginals(emitted, words)
-                scores.append(chain.document_scores(chance, words))
-                spans, per_text = toxic_runs(part, bounds, starts, ends, words, chance > 0.5)
-                found.append(spans)
-                counts.append(per_text)
-            spans = np.concatenate([np.zeros((0, 2), np.int64), *found])
-            ends = np.append(0, np.cumsum(np.concatenate([np.zeros(0, np.int64), *counts]))).astype(np.int32)
+        chain, hasher = shared(), SpanHasher(LOWER)
+        for batch, data, offsets in small_batches(batches, "_text", 1 << 20):
+            starts, ends, words, features = word_features(data, offsets, hasher)
+            chance = chain.marginals(chain.emissions(features), words)
+            spans, per_text = toxic_runs(data, offsets, starts, ends, words, chance > 0.5)
             pairs = pa.StructArray.from_arrays([pa.array(spans[:, 0]), pa.array(spans[:, 1])], ["start", "end"])
-            yield pa.record_batch({name: batch.column(name) for name in carry}
-                                  | {"score": np.concatenate([np.zeros(0), *scores]),
-                                     "spans": pa.ListArray.from_arrays(pa.array(ends), pairs)})
+            yield pa.record_batch({name: batch.column(name) for name in carry} | {
+                "score": chain.document_scores(chance, words),
+                "spans": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_text)).astype(np.int32)), pairs)})
 
     found = StructType.fromDDL("score double, spans array<struct<start: long, end: long>>")
     return (docs.select(*carry, F.col("text").alias("_text"))
@@ -354,9 +342,15 @@ def toxic_runs(data, offsets, starts, ends, words, toxic) -> tuple[np.ndarray, n
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Chain:
-    """Learn from labelled documents outside the held-out fold."""
+    """Learn from labelled documents outside the held-out fold.
+
+    The labels are stored first, so Spark knows their size when it plans the
+    joins, and moves no text as long as they are small enough to be sent around.
+    """
+    folder = run_dir(docs.sparkSession, "toxicity") + "/labels"
     known = labels.where(~fold(2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    known.where("doc_id is not null and toxic is not null").write.parquet(folder)
+    return train(docs.select("doc_id", "text").join(docs.sparkSession.read.parquet(folder), "doc_id"))
 
 
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
