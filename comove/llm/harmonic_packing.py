@@ -20,11 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comove.llm.text_arrays import list_array, ragged_take
 from comove.llm.tokenizer_files import BYTE_LEVEL_PATTERN, encode_batches, piece_encoder, share_file, tokenizer_path
 
 CAPACITY = 1024
+#: Stands for a missing ``doc_id`` inside tasks.
+NO_ID = -(1 << 63)
 FIELDS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -112,7 +115,8 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 0, capac
     ``start`` and ``length`` in the document's tokens, the document's token
     count, its sequence and ``offset`` there, a CRC-32 of its ids as
     little-endian 32-bit integers and, with ``keep_ids``, the ids.  A null or
-    empty text is the end id alone; repeated rows are packed each on its own.
+    empty text is the end id alone; repeated rows and rows without ``doc_id`` are
+    packed each on its own.
     """
     vocabulary = share_file(docs.sparkSession, vocabulary_path)
 
@@ -128,8 +132,9 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int = 0, capac
         yield _with_checksum(packer.finish(), keep_ids)
 
     columns = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long"
-    return (docs.select("doc_id", "text").where("doc_id is not null")
-            .mapInArrow(run, columns + (", ids array<int>" if keep_ids else "")))
+    packed = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+              .mapInArrow(run, columns + (", ids array<int>" if keep_ids else "")))
+    return packed.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
