@@ -20,30 +20,37 @@ from comove.session import run_dir
 SURROGATE_KEY = "corpus"
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """The text, and whole rows as one column, so no column of theirs meets one that a stage adds."""
+    return docs.select("text", F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document"))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     model = toxic_spans.toxicity_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    scored = toxic_spans.score_toxicity(docs, model, carry=tuple(docs.columns))
-    return scored.where(F.col("score") < toxic_spans.TOXIC_FROM).select(docs.columns)
+    scored = toxic_spans.score_toxicity(aside(docs), model, carry=("document",))
+    return scored.where(F.col("score") < toxic_spans.TOXIC_FROM).select("document.*")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text is in a recognisable language; it fills in a missing ``lang``."""
-    found = language_codes.identify(docs, language_codes.train(docs), carry=tuple(docs.columns))
-    known = found.where(F.col("lang_pred") != language_codes.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Documents whose text is clearly in one language; it fills in a missing ``lang``."""
+    found = language_codes.identify(aside(docs), language_codes.train(docs), carry=("document",))
+    known = found.where((F.col("lang_pred") != language_codes.UNDETERMINED) & ~F.col("ambiguous"))
+    lang = F.coalesce("document.lang", "lang_pred")
+    return known.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = similar_documents.join_similar(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each group of near copies, and all without an id."""
+    others = similar_documents.join_similar(docs).where("doc_id <> class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets."""
-    replaced = surrogates.replace_entities(docs, SURROGATE_KEY)
-    return replaced.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    replaced = surrogates.replace_entities(aside(docs), SURROGATE_KEY)
+    document = F.col("document").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return replaced.select(document.alias("document")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
