@@ -30,6 +30,8 @@ from comove.session import run_dir
 
 #: Labelled documents of each kind to fit the field to, at most.
 SAMPLE_PER_LABEL = 1_000
+#: Labels that every executor can hold: some 50 MB.
+LABELS_TO_SEND = 1_500_000
 TOXIC_FROM = 0.3
 #: First bytes of a word that are features besides the whole word.
 PREFIXES = (4, 5, 6, 7, 8)
@@ -344,13 +346,14 @@ def toxic_runs(data, offsets, starts, ends, words, toxic) -> tuple[np.ndarray, n
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Chain:
     """Learn from labelled documents outside the held-out fold.
 
-    The labels are stored first, so Spark knows their size when it plans the
-    joins, and moves no text as long as they are small enough to be sent around.
+    Up to ``LABELS_TO_SEND`` labels are sent to the texts; more of them meet in a shuffle.
     """
     folder = run_dir(docs.sparkSession, "toxicity") + "/labels"
     known = labels.where(~fold(2)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known.where("doc_id is not null and toxic is not null").write.parquet(folder)
-    return train(docs.select("doc_id", "text").join(docs.sparkSession.read.parquet(folder), "doc_id"))
+    known = docs.sparkSession.read.parquet(folder)
+    few = known.count() <= LABELS_TO_SEND
+    return train(docs.select("doc_id", "text").join(F.broadcast(known) if few else known, "doc_id"))
 
 
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
