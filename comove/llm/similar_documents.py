@@ -1,13 +1,13 @@
-"""Join of documents whose word five-grams overlap, by a MinHash LSH forest.
+"""Join of documents whose word five-grams overlap, by MinHash banding.
 
-Each document has a signature in every tree of the forest; documents under one
-trie node share a prefix of it.  Prefixes are shortened from the full key until
-a pair at the similarity threshold meets in some tree with the target recall.
-Documents that meet, directly or through others, form a candidate group, in
-which every pair is verified exactly.
+Each document has several signatures, and meets those that share the beginning
+of one.  How long that beginning is follows from the similarity threshold: it is
+the longest one with which a pair at the threshold still meets with the target
+recall.  Documents that meet, directly or through others, form a candidate
+group, in which every pair is verified exactly.
 
 Documents with the same set of five-grams are represented by one of them.  A
-trie node or a group of any size costs rows in proportion to its members: nodes
+shared beginning or a group of any size costs rows in proportion to its members: nodes
 link members to their first one, and large groups are verified in pairs of
 blocks that only return each document's number of links and its class.
 """
