@@ -431,6 +431,34 @@ FROM mret d LEFT JOIN (SELECT * FROM hits WHERE rk = 1) h USING (market_id, ts)"
       AND w.start_ts <= to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400)
       AND (w.end_ts IS NULL OR to_timestamp(date_diff('day', DATE '1970-01-01', p2.score_day) * 86400) <= w.end_ts)
   ) h ON h.market_id = p.market_id AND h.score_day = p.score_day AND h.rk = 1)""" + report_from("truth"),
+    "sector_correlation_by_regime": _with(REGIME_CORR) + r"""
+, sectors AS (
+  SELECT market_id, lower(trim(asset)) AS asset, arg_max_null(lower(trim(sector)), (listed_at, listing_id)) AS sector
+  FROM listings GROUP BY ALL),
+both_regimes AS (
+  SELECT n.market_id, n.asset_a, n.asset_b, n.corr AS normal, s.corr AS stress
+  FROM rcorr n JOIN rcorr s USING (market_id, asset_a, asset_b)
+  WHERE n.regime = 'normal' AND s.regime = 'stress' AND n.asset_a < n.asset_b)
+SELECT least(a.sector, b.sector) AS sector_a, greatest(a.sector, b.sector) AS sector_b, count(*) AS n_pairs,
+       avg(normal) AS normal_corr, avg(stress) AS stress_corr
+FROM both_regimes p JOIN sectors a ON a.market_id = p.market_id AND a.asset = p.asset_a AND a.sector <> ''
+JOIN sectors b ON b.market_id = p.market_id AND b.asset = p.asset_b AND b.sector <> ''
+WHERE normal IS NOT NULL AND stress IS NOT NULL GROUP BY 1, 2""",
+    "stress_exit_backtest": _with(FLAGS) + r"""
+, lagged AS (
+  SELECT market_id, ts, ret, lag(threshold) OVER w AS threshold, lag(is_stress) OVER w AS out
+  FROM mret JOIN flags USING (market_id, ts) WINDOW w AS (PARTITION BY market_id ORDER BY ts)),
+earned AS (
+  SELECT market_id, ts, strategy, out AND strategy = 'exit' AS out,
+         CASE WHEN out AND strategy = 'exit' THEN 0.0 ELSE ret END AS earned
+  FROM lagged, (VALUES ('hold'), ('exit')) s(strategy) WHERE threshold IS NOT NULL),
+grown AS (
+  SELECT *, product(1 + earned) OVER (PARTITION BY market_id, strategy ORDER BY ts) AS growth FROM earned),
+fallen AS (
+  SELECT *, 1 - growth / greatest(1.0, max(growth) OVER (PARTITION BY market_id, strategy ORDER BY ts)) AS fall FROM grown)
+SELECT market_id, strategy, count(*) AS n_days, count(*) FILTER (out) AS days_out, arg_max(growth, ts) AS growth,
+       stddev_samp(earned) AS vol, max(fall) AS max_drawdown
+FROM fallen GROUP BY market_id, strategy""",
     "intraday_stress_job": _with(HOURLY_PRICES + PANEL + FLAG_STEPS) + "\nSELECT * FROM flags",
     "read_saved_results": _with(REGIME_CORR) + r"""
 SELECT 'correlation' AS result, market_id, regime, asset_a, asset_b, corr AS value FROM rcorr

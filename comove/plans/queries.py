@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comove.functions.columns import correlation_band as band_of
 from comove.operators import classify, correlation as corr_ops, features as feat_ops
 from comove.operators import groupings, panel, point_in_time as pit, pooled, portfolio
-from comove.operators import regimes as reg_ops, stats, structure
+from comove.operators import regime_effects, regimes as reg_ops, stats, structure
 from comove.plans import chain, pipeline, results, storage
 from comove.plans.chain import DEFAULTS
 from comove.plans.ranking import global_rank
@@ -312,6 +312,23 @@ def diversification_under_stress(spark: SparkSession, tables: str) -> DataFrame:
     return portfolio.volatility_by_regime(series, chain.flags(rets))
 
 
+def sector_correlation_by_regime(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean correlation within and between sectors over all markets, in normal and in stress days."""
+    sectors = regime_effects.asset_sectors(snap_ops.read_table(spark, tables, "listings"))
+    return regime_effects.sector_correlation(storage.materialize(regime_correlation(spark, tables)), sectors)
+
+
+def stress_exit_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Growth and risk of leaving each market after a stress flag, beside holding it."""
+    rets = _returns_once(spark, tables)
+    return regime_effects.exit_backtest(reg_ops.market_return(rets), chain.flags(rets))
+
+
+def stress_increase_significance(spark: SparkSession, tables: str) -> DataFrame:
+    """How often stress days placed elsewhere would show the same rise in correlation."""
+    return regime_effects.increase_significance(regime_returns(spark, tables))
+
+
 def stress_correlation_increase(spark: SparkSession, tables: str) -> DataFrame:
     """Markets ranked by how much their mean correlation rises on stress days."""
     rets = _returns_once(spark, tables)
