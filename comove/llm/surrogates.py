@@ -5,12 +5,15 @@ vowels vowels, letters keep their script and case, addresses stay valid.  Names
 keep their title and the last letter of each word, which carry the gender in
 many languages.  The same entity has the same surrogate in every document.
 
+A name is found by its title.  Its words are replaced one by one, also where the
+same text has them again without a title, so all mentions of a person still agree.
+
 Surrogates come from a keyed permutation: one half of an entity shifts the
 characters of the other and the other way round, which can be undone step by
 step.  Two entities therefore never share a surrogate; ``shared_surrogates``
-checks this on data.
+checks this on data.  The first letter or digit of an entity always changes.
 
-Everything is a SQL expression on the text column; nothing is shuffled.
+Replacing is a SQL expression on the text column; only the check shuffles, distinct entities.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ KEPT_START = rf"^(?:\+\d{{1,3}}(?=[ .(-])|AKIA|akia|(?i:password ?[=:] ?)|(?:{TI
 KEPT_END = r"(?:\.example)?\.\p{L}{2,}$"
 HEXADECIMAL = ("0123456789", "abcdef", "ABCDEF")
 LETTERS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
-           "àáâãäåèéêëìíîïòóôõöøùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜ", "çñ", "ÇÑ",
+           "àáâãäåèéêëìíîïòóôõöøùúûüýąęěėīőűůū", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜÝĄĘĚĖĪŐŰŮŪ",
+           "çñćčďđğłńňřśšşťźżž", "ÇÑĆČĎĐĞŁŃŇŘŚŠŞŤŹŻŽ",
            "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
            "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ")
 
@@ -49,21 +53,24 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _shift(text: Column, by: Column, alphabets: tuple[str, ...], keep_endings: Column) -> Column:
-    """``text`` with every character moved on in its alphabet, as far as ``by`` and its place say."""
+def _shift(text: Column, by: Column, alphabets: tuple[str, ...], first: int = 0, keep_last: Column | None = None) -> Column:
+    """``text`` with every character moved on in its alphabet, as far as ``by`` and its place say.
+
+    The character at place ``first`` always moves, the last one never if ``keep_last``.
+    """
     letters = F.lit("".join(alphabets))
     begins = F.lit([sum(map(len, alphabets[:i])) for i, alphabet in enumerate(alphabets) for _ in alphabet])
     sizes = F.lit([len(alphabet) for alphabet in alphabets for _ in alphabet])
 
     def moved(place: Column) -> Column:
         letter = F.substring(text, place, F.lit(1))
-        ends = keep_endings & F.substring(text, place + 1, F.lit(1)).isin("", " ", "-")
+        stays = F.lit(False) if keep_last is None else keep_last & (place == F.length(text))
 
         def new(at: Column) -> Column:
-            begin = F.element_at(begins, at)
-            step = F.pmod(at - 1 - begin + F.xxhash64(by, place), F.element_at(sizes, at))
-            return F.when((at == 0) | ends, letter).otherwise(
-                F.substring(letters, begin + step.cast("int") + 1, F.lit(1)))
+            begin, size, far = F.element_at(begins, at), F.element_at(sizes, at), F.xxhash64(by, place)
+            far = F.when(place == first, 1 + F.pmod(far, size - 1)).otherwise(far)
+            return F.when((at == 0) | stays, letter).otherwise(
+                F.substring(letters, begin + F.pmod(at - 1 - begin + far, size).cast("int") + 1, F.lit(1)))
 
         return _let(F.instr(letters, letter), new)
 
@@ -71,20 +78,18 @@ def _shift(text: Column, by: Column, alphabets: tuple[str, ...], keep_endings: C
     return F.when(F.length(text) == 0, text).otherwise(F.array_join(F.transform(places, moved), ""))
 
 
-def _permute(text: Column, key: Column, alphabets: tuple[str, ...], named: Column | None = None) -> Column:
-    """A keyed permutation of all texts of one shape: each half shifts the other; names keep their words' endings."""
+def _permute(text: Column, key: Column, alphabets: tuple[str, ...], keep_last: Column | None = None) -> Column:
+    """A keyed permutation of all texts of one shape that leaves none as it is: each half shifts the other."""
     half = F.floor(F.length(text) / 2).cast("int")
-    keep_endings = F.lit(False) if named is None else named
 
     def by(side: str, other: Column) -> Column:
         return F.sha2(F.concat_ws("|", key, F.lit(side), F.length(text), other), 256)
 
     def shift_left(left: Column, right: Column) -> Column:
-        return F.concat(_let(by("left", right), lambda amount: _shift(left, amount, alphabets, keep_endings & (half >= 3))),
-                        right)
+        return F.concat(_let(by("left", right), lambda amount: _shift(left, amount, alphabets, first=1)), right)
 
     def shift_right(left: Column, right: Column) -> Column:
-        new = _let(by("right", left), lambda amount: _shift(right, amount, alphabets, keep_endings))
+        new = _let(by("right", left), lambda amount: _shift(right, amount, alphabets, keep_last=keep_last))
         return _let(new, lambda right: shift_left(left, right))
 
     return _let(F.substring(text, F.lit(1), half), lambda left: _let(
@@ -110,39 +115,57 @@ def surrogate(entity: Column, key: str) -> Column:
     def other(start: Column) -> Column:
         end = F.when(entity.contains("@"), F.regexp_extract(entity, KEPT_END, 0)).otherwise("")
         middle = F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
-        named = start.rlike(rf"^(?:{TITLES})\.? $")
-        return F.concat(start, _let(middle, lambda middle: _permute(middle, secret, LETTERS, named)), end)
+        named = start.rlike(rf"^(?:{TITLES})\.? $") | entity.rlike(r"^\p{Lu}\p{Ll}+$")
+        parts = F.when(named, F.split(middle, "(?<=[ -])|(?=[ -])")).otherwise(F.array(middle))
+        return F.concat(start, F.array_join(F.transform(parts, lambda part: _permute(part, secret, LETTERS, named)), ""), end)
 
     return (F.when(entity.rlike(rf"^(?:{ADDRESS})$"), _permute_address(entity, secret))
             .when(entity.rlike("^[0-9a-fA-F]{32,64}$"), _permute(entity, secret, HEXADECIMAL))
             .otherwise(_let(F.regexp_extract(entity, KEPT_START, 0), other)))
 
 
+def entity_pattern(text: Column) -> Column:
+    """What to look for in one text: entities of all kinds, and the words of its names wherever they stand."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)),
+                        lambda name: F.split(F.regexp_replace(name, rf"^(?:{TITLES})\.? ", ""), "[ -]"))
+    words = F.array_join(F.array_distinct(F.flatten(names)), "|")
+    again = F.concat(F.lit(ENTITY + r"|(?<!\p{L})(?=\p{Lu})(?:"), words, F.lit(r")(?!\p{L})"))
+    return F.when(text.rlike(NAME), again).otherwise(F.lit(ENTITY))
+
+
+def find_entities(docs: DataFrame, column: str, into: str) -> DataFrame:
+    """``docs`` with the ``pattern`` and the entities ``found`` of each text, both null where there are none, as ``into``."""
+    text = F.col(f"`{column}`")
+    searched = docs.withColumn(into, F.when(text.rlike(SIGN), entity_pattern(text)))
+    return searched.withColumn(into, F.struct(
+        F.col(into).alias("pattern"), F.regexp_extract_all(text, F.col(into), F.lit(0)).alias("found")))
+
+
 def replace_entities(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``column`` and the number of replaced entities as ``n_replaced``.
 
     All other columns stay, but for an earlier ``n_replaced``.  Texts without
     an entity are unchanged; a null text stays null with 0 replacements.
     """
-    text = F.col(f"`{column}`")
-    found = F.when(text.rlike(SIGN), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array())
-    marked = docs.withColumn("n_replaced", F.coalesce(found, F.array()))
-    entities = F.col("n_replaced")
-    between = F.split(text, ENTITY, -1)
+    text, entities = F.col(f"`{column}`"), F.col("n_replaced.found")
+    between = F.split(text, F.col("n_replaced.pattern"), -1)
     replaced = F.zip_with(between, F.transform(entities, lambda entity: surrogate(entity, key)),
                           lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))))
-    return (marked.withColumn(column, F.when(F.size(entities) > 0, F.array_join(replaced, "")).otherwise(text))
-            .withColumn("n_replaced", F.size("n_replaced").cast("long")))
+    return (find_entities(docs, column, "n_replaced")
+            .withColumn(column, F.when(F.size(entities) > 0, F.array_join(replaced, "")).otherwise(text))
+            .withColumn("n_replaced", F.coalesce(F.array_size(entities), F.lit(0)).cast("long")))
 
 
 def shared_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Surrogates that stand for more than one entity of ``docs``, with these ``entities``; expected to be empty."""
-    entities = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("entity")).distinct()
+    entities = find_entities(docs.select("text"), "text", "found").select(F.explode("found.found").alias("entity")).distinct()
     return (entities.groupBy(surrogate(F.col("entity"), key).alias("surrogate"))
             .agg(F.collect_set("entity").alias("entities")).where(F.size("entities") > 1))
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data and secrets replaced."""
+    """All documents with personal data and secrets replaced, after a check that no two entities share a surrogate."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    if not shared_surrogates(docs, "documents").isEmpty():
+        raise ValueError("different entities would get the same surrogate")
     return replace_entities(docs, key="documents")
