@@ -7,7 +7,8 @@ tasks: executors need no copy on their own disks.  A file is at most a few MB.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ def byte_letters() -> dict[int, str]:
 
 #: Words whose ids are kept from one batch to the next, about.
 KEPT_WORDS = 150_000
+#: Bytes of text that a task encodes together, and of those it cuts into words at once.
+BATCH, BLOCK = 5 << 19, 1_000_000
 
 
 class WordIds(dict):
@@ -52,13 +55,13 @@ class WordIds(dict):
     def __init__(self, model):
         self.merge, self.letters = model.tokenize, byte_letters()
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> array:
         spelled = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
-        self[word] = ids = [token.id for token in self.merge(spelled)]
+        self[word] = ids = array("i", [token.id for token in self.merge(spelled)])
         return ids
 
 
-def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list[list[int]]]:
+def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list[Sequence[int]]]:
     """Encoder of text pieces: normalize, split by ``pattern`` and merge, as the tokenizer file asks.
 
     Texts that spell a special token get the ids of ordinary text.
@@ -68,7 +71,7 @@ def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else None
     ids = WordIds(tokenizer.model)
 
-    def piece_ids(piece: str) -> list[int]:
+    def piece_ids(piece: str) -> Sequence[int]:
         if piece.isascii():
             if normalize:
                 piece = piece.lower()
@@ -79,7 +82,7 @@ def piece_encoder(vocabulary: bytes, pattern: str) -> Callable[[list[str]], list
         words = split(piece)
         return ids[words[0]] if len(words) == 1 else [i for word in words for i in ids[word]]
 
-    def encode(pieces: list[str]) -> list[list[int]]:
+    def encode(pieces: list[str]) -> list[Sequence[int]]:
         if len(ids) > KEPT_WORDS:
             ids.clear()
         return list(map(piece_ids, pieces))
@@ -94,5 +97,5 @@ def encode_batches(batches: Iterator[pa.RecordBatch], encode: Callable, keep_spa
     Without ``keep_spaces`` the vocabulary must ignore white space and letter case and split by ``WORD_PATTERN``.
     """
     hasher = SpanHasher() if keep_spaces else SpanHasher(LOWER)
-    for batch, data, offsets in small_batches(batches, column):
-        yield batch, *encode_distinct(data, offsets, segment_spans if keep_spaces else letter_spans, encode, hasher)
+    for batch, data, offsets in small_batches(batches, column, BATCH):
+        yield batch, *encode_distinct(data, offsets, segment_spans if keep_spaces else letter_spans, encode, hasher, BLOCK)
