@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from comove.functions.columns import correlation_band as band_of
 from comove.operators import classify, correlation as corr_ops, features as feat_ops
-from comove.operators import groupings, panel, point_in_time as pit, pooled, portfolio
+from comove.operators import forecast, group_changes, groupings, network, panel, point_in_time as pit, pooled, portfolio
 from comove.operators import regime_effects, regimes as reg_ops, stats, structure
 from comove.plans import chain, pipeline, results, storage
 from comove.plans.chain import DEFAULTS
@@ -425,6 +425,20 @@ def pooled_stress_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return scored
 
 
+def stress_forecast_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each market will see stress in its next 14 days, by a forest fitted before each quarter; its report is written."""
+    rets, rolling, ewma = _series(spark, tables)
+    outcomes = storage.materialize(forecast.stress_ahead(chain.feature_table(rolling, ewma), chain.flags(rets)))
+    forecasts = forecast.quarterly_forecasts(outcomes, DEFAULTS.trees, DEFAULTS.seed, DEFAULTS.cutoff)
+    if forecasts is None:
+        return spark.createDataFrame(
+            [], "market_id long, ts timestamp, stress_ahead boolean, p_stress double, prediction string")
+    out = run_dir(spark, "forecast")
+    scored = storage.write_and_read(spark, forecasts, out, "forecasts")
+    storage.write_table(pooled.pooled_report(scored.where("label IS NOT NULL")), out, "forecast_report")
+    return scored.select(M, "ts", (F.col("label") == "stress").alias("stress_ahead"), "p_stress", "prediction")
+
+
 def label_days_by_window(spark: SparkSession, tables: str) -> DataFrame:
     windows = snap_ops.read_table(spark, tables, "regime_windows")
     _, rejected = feat_ops.clean_windows(windows)
@@ -492,6 +506,17 @@ def compare_clustering_methods(spark: SparkSession, tables: str) -> DataFrame:
     return groupings.compare_groupings(matrix, labels)
 
 
+def correlation_network_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of price series, over all markets, that links of high correlation connect."""
+    return network.correlation_network(chain.returns(spark, tables))
+
+
+def group_changes_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each market's two groups of assets at every quarter's end, and how much of its company each asset kept."""
+    rolling = chain.rolling(chain.returns(spark, tables))
+    return group_changes.group_changes(rolling, DEFAULTS.clusters, DEFAULTS.cluster_starts, DEFAULTS.seed)
+
+
 def mds_embedding(spark: SparkSession, tables: str) -> DataFrame:
     dist = correlation_distance(spark, tables)
     return structure.mds_map(dist, DEFAULTS.seed).select(M, "asset", "dim1", "dim2")
