@@ -6,6 +6,8 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from comove.operators import groupings, pooled, portfolio
 from comove.operators.features import FEATURES
@@ -135,6 +137,13 @@ def test_pooled_forest_scores_markets_without_stress_in_their_past(spark):
     assert {k: r.p_stress for k, r in found.items()} == {(r.market_id, r.ts): r.p_stress for r in again.collect()}
 
 
+def test_pooled_forest_scores_after_rows_were_observed(spark):
+    rows = feature_rows(spark)
+    rows.observe(Observation(), F.count("*").alias("n")).collect()
+    scored, _ = pooled_scores(rows)
+    assert len(scored.collect()) == 80
+
+
 def test_no_pooled_forest_without_stress(spark):
     rows = feature_rows(spark, stress_in_training=False)
     assert pooled.fit_pooled_forest(rows.where("split = 'train'")) is None
