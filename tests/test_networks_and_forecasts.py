@@ -7,6 +7,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from comove.operators import forecast, group_changes, network
 from comove.operators.features import FEATURES
@@ -92,6 +94,14 @@ def test_forecasts_use_only_outcomes_known_before_the_quarter(spark):
     assert before and all(first[ts].p_stress == changed[ts].p_stress for ts in before)
 
 
+def test_forecasts_after_rows_were_observed(spark):
+    outcomes = spark.createDataFrame([(1, day(i), day(i + 1), bool(i % 2), *[float(i % 2)] * 8) for i in range(0, 120, 3)],
+                                     ["market_id", "ts", "known_at", "stress_ahead", *FEATURES])
+    outcomes.observe(Observation(), F.count("*").alias("n")).collect()
+    found = forecast.quarterly_forecasts(outcomes, trees=3).collect()
+    assert found and all(r.label == r.prediction for r in found)
+
+
 def test_no_forecast_without_both_outcomes(spark):
     features = spark.createDataFrame([(1, day(i), day(i + 1), False, *[0.0] * 8) for i in range(200)],
                                      ["market_id", "ts", "known_at", "stress_ahead", *FEATURES])
