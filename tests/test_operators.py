@@ -119,6 +119,14 @@ def test_ewma_correlation_span_three(spark):
     assert [round(c, 6) for (c,) in got] == [1.0, 0.175412, 0.834810]
 
 
+def test_cells_of_a_series_are_neither_sorted_nor_shuffled(spark):
+    rets = long_frame(spark, {"x": [1, 2, 3, 4], "y": [1, 3, 2, 5]})
+    for series in (correlation.rolling_correlation(rets, 3), correlation.ewma_correlation(rets, 3)):
+        plan = series._jdf.queryExecution().sparkPlan().toString()
+        unfolded = plan.index("posexplode")
+        assert "Window" not in plan and "Sort" not in plan[:unfolded] and "Exchange" not in plan[:unfolded]
+
+
 def test_flat_asset_removes_whole_days(spark):
     rets = long_frame(spark, {"x": [1, 2, 3, 4], "y": [1, 3, 2, 5], "z": [0, 0, 0, 1]})
     for series in (correlation.rolling_correlation(rets, 3), correlation.ewma_correlation(rets, 3)):
