@@ -18,9 +18,11 @@ QUARTER = [M, "quarter_start"]
 
 def quarter_end_matrices(series: DataFrame) -> DataFrame:
     """The last matrix of each market and UTC calendar quarter, with its day as ``as_of``."""
-    dated = series.withColumn("quarter_start", F.trunc(utc_date("ts"), "quarter").cast("date"))
+    # Each pair's last cell first, so that one row a quarter is left of its many days before the days are compared.
+    cells = (series.withColumn("quarter_start", F.trunc(utc_date("ts"), "quarter").cast("date"))
+             .groupBy(*QUARTER, "asset_a", "asset_b").agg(F.max("ts").alias("ts"), F.max_by("corr", "ts").alias("corr")))
     last = F.max("ts").over(Window.partitionBy(*QUARTER))
-    return (dated.withColumn("as_of", last).where(F.col("ts") == F.col("as_of"))
+    return (cells.withColumn("as_of", last).where(F.col("ts") == F.col("as_of"))
             .select(*QUARTER, "as_of", "asset_a", "asset_b", "corr"))
 
 

@@ -138,3 +138,10 @@ def test_groups_follow_the_last_matrix_of_each_quarter(spark):
     assert [found["2023-04-01", a] for a in "wxyz"] == [(0, 1.0), (0, 1.0), (1, 1.0), (1, 1.0)]
     assert [found["2023-07-01", a][0] for a in "wxyz"] == [0, 1, 0, 1]
     assert all(found["2023-07-01", a][1] == pytest.approx(1 / 3) for a in "wxyz")
+
+
+def test_only_one_cell_a_pair_and_quarter_is_compared(spark):
+    series = spark.createDataFrame([(1, day(i), "w", "w", 1.0) for i in range(5)],
+                                   "market_id long, ts timestamp, asset_a string, asset_b string, corr double")
+    plan = group_changes.quarter_end_matrices(series)._jdf.queryExecution().sparkPlan().toString()
+    assert -1 < plan.find("Window") < plan.find("HashAggregate") and "SortAggregate" not in plan
