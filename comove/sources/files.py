@@ -11,7 +11,8 @@ Wide layouts hold one folder per market whose columns depend on the market
 market's lines and its single header line are rendered with built-in string
 functions and written as text partitioned by ``market_id``; the reader pairs
 every data line with the header of its market folder, so it does not depend
-on which file of the folder a line landed in.  Doubles are written with Spark's
+on which file of the folder a line landed in.  Headers, one short line a
+market, are sent to the tasks that read the lines, which stay where they are.  Doubles are written with Spark's
 exact decimal form, so they read back bit for bit.
 """
 
@@ -103,7 +104,7 @@ def read_wide(spark: SparkSession, root: str, id_columns: int = 1) -> DataFrame:
     data = lines.where(~is_header)
     skip = id_columns
     key = F.col("_f")[1] if id_columns > 1 else F.lit(None).cast("string")
-    joined = data.join(headers, M).select(
+    joined = data.join(F.broadcast(headers), M).select(
         M, parse_snap_day(F.col("_f")[0]).alias("ts"), key.alias("key"),
         F.arrays_zip(F.slice("_h", skip + 1, F.size("_h")).alias("name"),
                      F.slice("_f", skip + 1, F.size("_f")).alias("cell")).alias("_z"))
@@ -127,7 +128,7 @@ def read_matrix_series(spark: SparkSession, root: str) -> DataFrame:
     lines = spark.read.text(root).select(M, F.split("value", ",", -1).alias("_f"))
     headers = lines.where(F.col("_f")[0] == DAY).select(
         M, F.col("_f").alias("_h"), (F.col("_f")[1] == "asset_a").alias("_stacked")).distinct()
-    data = lines.where(F.col("_f")[0] != DAY).join(headers, M)
+    data = lines.where(F.col("_f")[0] != DAY).join(F.broadcast(headers), M)
     start = F.when(F.col("_stacked"), 3).otherwise(2)
     zipped = F.arrays_zip(F.slice("_h", start, F.size("_h")).alias("name"), F.slice("_f", start, F.size("_f")).alias("cell"))
     out = data.select(M, parse_snap_day(F.col("_f")[0]).alias("ts"),
@@ -140,3 +141,21 @@ def read_matrix_series(spark: SparkSession, root: str) -> DataFrame:
 def write_matrix_series(series: DataFrame, root: str) -> None:
     """Overwrite a matrix series per market in the stacked layout."""
     write_wide(series, root, ["ts", "asset_a"], "asset_b", "corr")
+
+
+def write_matrices(matrices: DataFrame, root: str) -> None:
+    """Like :func:`write_matrix_series`, for a series with one matrix a row.
+
+    Expects ``market_id, ts, assets, cells, is_first``, each market's rows in one
+    partition, as :func:`comove.operators.correlation.rolling_matrices` returns
+    them.  Each matrix becomes its lines in place, so no cell is shuffled.
+    """
+    def line(asset: F.Column, i: F.Column) -> F.Column:
+        row = F.slice("cells", i * F.size("assets") + 1, F.size("assets"))
+        return F.concat_ws(",", _day_text("ts"), asset, F.array_join(F.transform(row, _cell), ","))
+
+    lines = F.array_join(F.transform("assets", line), "\n")
+    header = F.concat_ws(",", F.lit(DAY), F.lit("asset_a"), F.array_join("assets", ","))
+    (matrices.sortWithinPartitions(M, "ts")
+     .select(M, F.when(F.col("is_first"), F.concat_ws("\n", header, lines)).otherwise(lines).alias("value"))
+     .write.mode("overwrite").partitionBy(M).text(root))

@@ -97,3 +97,26 @@ def test_matrix_files_in_both_layouts(spark, tmp_path):
     flat = files.read_matrix_series(spark, f"{tmp_path}/flat").orderBy("ts", "asset_b").collect()
     assert [(r.ts.day, r.asset_a, r.asset_b, r.corr) for r in flat] == [
         (1, None, "x_y", 0.5), (1, None, "x_z", None), (2, None, "x_y", None), (2, None, "x_z", -1.0)]
+
+
+def test_matrix_files_are_written_and_read_without_shuffling_cells(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    returns = spark.createDataFrame(
+        [(m, START + dt.timedelta(days=d), a, float(rng.normal())) for m, assets in ((1, "xyz"), (2, "vw"))
+         for a in assets for d in range(9)], "market_id long, ts timestamp, asset string, ret double")
+    matrices = correlation.rolling_matrices(returns, 5)
+    files.write_matrices(matrices, f"{tmp_path}/stacked")
+    lines = [path.read_text().splitlines() for path in sorted(tmp_path.glob("stacked/market_id=*/*.txt"))]
+    assert [found[0] for found in lines] == [f"{files.DAY},asset_a,x,y,z", f"{files.DAY},asset_a,v,w"]
+    assert [[line[:12] for line in found[1:]] for found in lines] == [
+        [f"2023-01-0{d},{a}" for d in range(5, 10) for a in assets] for assets in ("xyz", "vw")]
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        back = files.read_matrix_series(spark, f"{tmp_path}/stacked")
+        assert "SortMergeJoin" not in back._jdf.queryExecution().executedPlan().toString()
+        want = correlation.rolling_correlation(returns, 5)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
