@@ -1,18 +1,22 @@
 """Which price series of all markets move together, as a network of linked series.
 
 Every series is compared with every other one, across markets too.  Series are
-dealt into blocks, and a task compares two blocks by a few matrix products.  It
-returns no pairs: only how many links each series has there, and which of the
-block's series it is connected to.  So the output of a task grows with its
-series, not with its links, and no link is lost.
+dealt into blocks, each a row that holds its series as one table, and a task
+compares two blocks by a few matrix products.  The pairs of blocks come from a
+Cartesian product, which reads both from the checkpoint, so a series is shuffled
+once, however many blocks there are.  A task returns no pairs: only how many
+links each series has there, and which of the blocks' series it is connected to.
+So its output grows with its series, not with its links, and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +27,9 @@ from comove.session import shared_dir
 M = "market_id"
 
 #: Series of one block; two blocks over 3,000 days take about 50 MB.
-BLOCK = 512
+BLOCK = 1024
+
+BLOCK_OUTPUT = "block int, market_ids array<long>, assets array<string>, days array<long>, returns binary"
 
 LINK_OUTPUT = "market_id long, asset string, n_links long, head_market_id long, head_asset string"
 
@@ -80,30 +86,64 @@ def _heads(near: np.ndarray) -> np.ndarray:
         label = nearer
 
 
+def _pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All series of a partition as one row, their returns as a table of series by day."""
+    found = list(batches)
+    if not sum(batch.num_rows for batch in found):
+        return
+    series = pa.Table.from_batches(found).sort_by([(M, "ascending"), ("asset", "ascending")]).combine_chunks()
+    days, day = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
+    row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
+    values = np.full((len(series), len(days)), np.nan)
+    values[row, day] = pc.list_flatten(series["returns"]).to_numpy()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([series["block"][0].as_py()], pa.int32()), pa.array([series[M].to_pylist()], pa.list_(pa.int64())),
+         pa.array([series["asset"].to_pylist()], pa.list_(pa.string())), pa.array([days], pa.list_(pa.int64())),
+         pa.array([values.tobytes()], pa.binary())],
+        names=["block", "market_ids", "assets", "days", "returns"])
+
+
+def _on_days(block: dict, days: np.ndarray) -> np.ndarray:
+    """The returns of a packed block with a column for each of ``days``, which include its own."""
+    values = np.frombuffer(block["returns"]).reshape(len(block["assets"]), -1)
+    rows = np.full((len(values), len(days)), np.nan)
+    rows[:, np.searchsorted(days, block["days"])] = values
+    return rows
+
+
 def _compare_blocks(min_days: int, above: float):
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(["block", M, "asset"], ignore_index=True)
-        days = np.unique(np.concatenate(series["days"].to_numpy()))
-        rows = np.full((len(series), len(days)), np.nan)
-        for i, (at, returns) in enumerate(zip(series["days"], series["returns"])):
-            rows[i, np.searchsorted(days, at)] = returns
-        if series["low"].iloc[0] == series["high"].iloc[0]:
+    def links(low: dict, high: dict) -> pa.RecordBatch:
+        days = np.union1d(low["days"], high["days"])
+        rows = _on_days(low, days)
+        if low["block"] == high["block"]:
+            markets, assets = low["market_ids"], low["assets"]
             near = linked(rows, rows, min_days, above)
             near = near | near.T
             np.fill_diagonal(near, False)
         else:
-            near = np.zeros((len(rows), len(rows)), dtype=bool)
-            n = int((series["block"] == series["low"]).sum())
-            if 0 < n < len(rows):
-                near[:n, n:] = linked(rows[:n], rows[n:], min_days, above)
-                near |= near.T
-        heads = series.iloc[_heads(near)]
-        found = pd.DataFrame({M: series[M], "asset": series["asset"], "n_links": near.sum(axis=1),
-                              "head_market_id": heads[M].to_numpy(), "head_asset": heads["asset"].to_numpy()})
-        return found[found["n_links"] > 0]
+            markets, assets = low["market_ids"] + high["market_ids"], low["assets"] + high["assets"]
+            near = np.zeros((len(assets), len(assets)), dtype=bool)
+            near[:len(rows), len(rows):] = linked(rows, _on_days(high, days), min_days, above)
+            near |= near.T
+        markets, assets, heads = pa.array(markets, pa.int64()), pa.array(assets, pa.string()), pa.array(_heads(near))
+        found = pa.RecordBatch.from_arrays(
+            [markets, assets, pa.array(near.sum(axis=1), pa.int64()), markets.take(heads), assets.take(heads)],
+            names=[M, "asset", "n_links", "head_market_id", "head_asset"])
+        return found.filter(pc.greater(found["n_links"], 0))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                yield links(pair["low"], pair["high"])
     return run
 
 
+def block_pairs(packed: DataFrame) -> DataFrame:
+    """Every two blocks, and each with itself, as ``low`` and ``high``; nothing is shuffled for it."""
+    low, high = (packed.select(F.struct("*").alias(name)) for name in ("low", "high"))
+    return low.join(high.hint("shuffle_replicate_nl"), F.col("low.block") <= F.col("high.block"))
+
+
 def correlation_network(returns: DataFrame, min_days: int = 90, above: float = 0.5, block: int = BLOCK) -> DataFrame:
     """Each series' number of links, and the group of series that links connect.
 
@@ -120,11 +160,9 @@ def correlation_network(returns: DataFrame, min_days: int = 90, above: float = 0
               .select(M, "asset", F.col("_days.day").alias("days"), F.col("_days.ret").alias("returns")).checkpoint())
     blocks = max(1, math.ceil(series.count() / block))
     own = F.pmod(F.xxhash64(M, "asset"), F.lit(blocks)).cast("int")
-    meetings = (series.withColumn("block", own)
-                .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other"))
-    links = (meetings.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high")
-             .applyInPandas(_compare_blocks(min_days, above), LINK_OUTPUT).checkpoint())
+    packed = (series.withColumn("block", own).repartitionById(blocks, "block")
+              .mapInArrow(_pack_block, BLOCK_OUTPUT).checkpoint())
+    links = block_pairs(packed).mapInArrow(_compare_blocks(min_days, above), LINK_OUTPUT).checkpoint()
 
     node = F.struct(F.col(M).alias(M), F.col("asset").alias("asset"))
     head = F.struct(F.col("head_market_id").alias(M), F.col("head_asset").alias("asset"))

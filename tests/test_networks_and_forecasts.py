@@ -59,6 +59,14 @@ def test_network_equals_comparing_every_pair(spark, block):
     assert {(r.market_id, r.asset): tuple(r)[2:] for r in found} == plain_network(series, 15, 0.5)
 
 
+def test_blocks_meet_without_being_shuffled(spark):
+    packed = spark.createDataFrame([(i, [1], ["a"], [0], b"") for i in range(3)], network.BLOCK_OUTPUT)
+    pairs = network.block_pairs(packed)
+    assert sorted((r.low.block, r.high.block) for r in pairs.collect()) == [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_network_of_nothing(spark):
     assert network.correlation_network(spark.createDataFrame([], RETURNS)).count() == 0
 
