@@ -3,9 +3,11 @@
 Vectors get one more component that makes all of them equally long.  The
 Euclidean distance to a query then falls as the inner product rises, and the
 triangle inequality applies.  A tree has pages of vectors under routing nodes;
-each knows its covering radius and its distance to the parent's centre.  A
-search visits the most promising page first, skips whatever these stored
-distances rule out and stops when nothing left can reach the k-th best score.
+each knows its covering radius and the distances of its rows to its centre.
+Many queries search a tree together.  Each first looks into the page nearest to
+it, which gives it a k-th best score to beat.  Then all go through the tree, skip
+whatever the stored distances rule out, and those that can't skip a page are
+compared with its rows in one matrix product.
 
 The vectors are dealt into blocks, each with a tree of its own; blocks of
 queries search them in parallel, and the best of all trees are merged.
@@ -13,7 +15,6 @@ queries search them in parallel, and the best of all trees are merged.
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,8 @@ from comove.llm.text_arrays import list_array
 
 PAGE_SIZE, FANOUT = 512, 16
 BLOCK_SIZE, QUERIES_PER_BLOCK = 25_000, 4_096
+#: Scores held at once, so that a large page of equal rows takes no more memory than others.
+SCORES_AT_ONCE = 1 << 22
 #: Scores up to here are exact in floating point, which multiplies faster.
 _EXACT = 2.0 ** 53
 
@@ -36,7 +39,7 @@ class Node:
     centre: np.ndarray
     radius: float
     rows: np.ndarray
-    #: Distance to this centre of each row, or of each child's centre.
+    #: Distance to this centre of each row.
     distances: np.ndarray
     children: list[Node]
 
@@ -68,40 +71,85 @@ class MetricTree:
             chosen.append(int(nearest.argmax()))
         node.children = [self._build(rows[closest == number], self.points[rows[chosen[number]]])
                          for number in range(closest.max() + 1)]
-        node.distances = np.array([np.linalg.norm(child.centre - centre) for child in node.children])
         return node
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and scores of the ``k`` best rows other than ``own``, ties to smaller keys."""
-        length = float((query.astype(float) ** 2).sum())
-        point = np.append(query, 0.0)
-        slack = 1e-6 * (length + self.reach + 1)
-        limit, best_keys, best = np.inf, np.zeros(0, np.int64), np.zeros(0, self.vectors.dtype)
-        waiting = [(0.0, 0, float(np.linalg.norm(point - self.root.centre)), self.root)]
-        seen = 1
-        while waiting and waiting[0][0] <= limit:
-            _, _, away, node = heapq.heappop(waiting)
-            if node.children:
-                radii = np.array([child.radius for child in node.children])
-                for number in np.flatnonzero(np.abs(away - node.distances) - radii <= limit):
-                    child = node.children[number]
-                    to_child = float(np.linalg.norm(point - child.centre))
-                    if to_child - child.radius <= limit:
-                        heapq.heappush(waiting, (max(0.0, to_child - child.radius), seen, to_child, child))
-                        seen += 1
-                continue
-            rows = node.rows[np.abs(away - node.distances) <= limit]
-            rows = rows[self.keys[rows] != own]
-            scores = self.vectors[rows] @ query
-            if len(best) == k:
-                hopeful = scores >= best[-1]
-                rows, scores = rows[hopeful], scores[hopeful]
-            best, best_keys = np.append(best, scores), np.append(best_keys, self.keys[rows])
-            order = np.lexsort((best_keys, -best))[:k]
-            best, best_keys = best[order], best_keys[order]
-            if len(best) == k:
-                limit = np.sqrt(max(0.0, length + self.reach - 2 * float(best[-1]) + slack))
-        return best_keys, best
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> Best:
+        """The ``k`` best rows for each query, except those with its ``own`` key."""
+        best = Best(own, k, self.vectors.dtype)
+        lengths = (queries.astype(float) ** 2).sum(axis=1)
+        points = np.column_stack([queries, np.zeros(len(queries))])
+        slack = 1e-6 * (lengths + self.reach + 1)
+        home = np.full(len(queries), -1)  # the first row of the page that a query looked into at first
+
+        def limits(asked: np.ndarray) -> np.ndarray:
+            """How far from each query a row can be and still reach its k-th best score."""
+            return np.sqrt(np.maximum(0, lengths[asked] + self.reach - 2 * best.worst[asked] + slack[asked]))
+
+        def compare(node: Node, asked: np.ndarray, away: np.ndarray) -> None:
+            limit = limits(asked)
+            rows = node.rows[(node.distances >= (away - limit).min()) & (node.distances <= (away + limit).max())]
+            if node.radius == 0 and len(rows) > k:
+                # Equal rows score the same, so only the smallest keys count, one more than k as a query skips its own.
+                rows = rows[self.keys[rows] <= np.unique(self.keys[rows])[:k + 1][-1]]
+            step = max(1, SCORES_AT_ONCE // max(1, len(rows)))
+            for start in range(0, len(asked), step):
+                some = asked[start:start + step]
+                best.add(some, self.keys[rows], queries[some] @ self.vectors[rows].T)
+
+        def visit(node: Node, asked: np.ndarray, away: np.ndarray, nearest_only: bool) -> None:
+            if not node.children:
+                if nearest_only:
+                    home[asked] = node.rows[0]
+                else:
+                    new = home[asked] != node.rows[0]
+                    asked, away = asked[new], away[new]
+                if len(asked):
+                    compare(node, asked, away)
+                return
+            apart = np.array([np.linalg.norm(points[asked] - child.centre, axis=1) for child in node.children])
+            closest = apart.argmin(axis=0)
+            for number in apart.mean(axis=1).argsort():
+                child = node.children[number]
+                near = closest == number if nearest_only else apart[number] - child.radius <= limits(asked)
+                if near.any():
+                    visit(child, asked[near], apart[number][near], nearest_only)
+
+        if len(self.keys) and len(queries):
+            away = np.linalg.norm(points - self.root.centre, axis=1)
+            for nearest_only in (True, False):
+                visit(self.root, np.arange(len(queries)), away, nearest_only)
+        return best
+
+
+class Best:
+    """The ``k`` best keys and scores of each query so far, ties to smaller keys."""
+
+    def __init__(self, own: np.ndarray, k: int, dtype: np.dtype):
+        self.own, self.k = own, k
+        self.query, self.keys, self.scores = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, dtype)
+        #: The k-th best score of each query.
+        self.worst = np.full(len(own), -np.inf)
+
+    def add(self, asked: np.ndarray, keys: np.ndarray, scores: np.ndarray) -> None:
+        """Take in ``scores``, a row for each query in ``asked`` and a column for each key."""
+        other = keys != self.own[asked][:, None]
+        least = self.worst[asked]
+        if len(keys) > self.k and np.isinf(least).any():
+            least = np.maximum(least, np.partition(np.where(other, scores, -np.inf), -self.k, axis=1)[:, -self.k])
+        row, column = np.nonzero((scores >= least[:, None]) & other)
+        changed = np.zeros(len(self.own), bool)
+        changed[asked[row]] = True
+        again = changed[self.query]
+        found = (np.append(self.query[again], asked[row]), np.append(self.keys[again], keys[column]),
+                 np.append(self.scores[again], scores[row, column]))
+        order = np.lexsort((found[1], -found[2], found[0]))
+        query, keys, scores = (values[order] for values in found)
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        self.worst[query[rank == self.k - 1]] = scores[rank == self.k - 1]
+        kept = rank < self.k
+        self.query = np.append(self.query[~again], query[kept])
+        self.keys = np.append(self.keys[~again], keys[kept])
+        self.scores = np.append(self.scores[~again], scores[kept])
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -120,11 +168,11 @@ def _search_block(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         vectors, asked = vectors.astype(float), asked.astype(float)
     tree = MetricTree(rows.column("vec_id").to_numpy(), vectors)
     ids = queries.column("vec_id").to_numpy()
-    found = [tree.search(vector, key, k) for key, vector in zip(ids.tolist(), asked)]
-    lengths = np.array([len(keys) for keys, _ in found], int)
-    keys = np.concatenate([np.zeros(0, np.int64), *(keys for keys, _ in found)])
-    scores = np.concatenate([np.zeros(0, np.int64), *(scores.astype(np.int64) for _, scores in found)])
-    return pa.table({"query_id": ids, "vec_id": list_array(keys, lengths), "score": list_array(scores, lengths)})
+    best = tree.search(asked, ids, k)
+    order = np.argsort(best.query, kind="stable")
+    lengths = np.bincount(best.query, minlength=len(ids))
+    return pa.table({"query_id": ids, "vec_id": list_array(best.keys[order], lengths),
+                     "score": list_array(best.scores[order].astype(np.int64), lengths)})
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, block_size: int = BLOCK_SIZE) -> DataFrame:
