@@ -3,7 +3,7 @@
 Snapshot files are read with Structured Streaming.  Each micro-batch is
 handed to ``foreachBatch``, which
 
-1. upserts the batch into the bucketed clean prices table (quarantining
+1. adds the batch to the bucketed clean prices table (quarantining
    rejected records), and
 2. recomputes the derived tables (stress flags, rolling correlation, ...)
    for the market buckets the batch touched, replacing exactly those bucket
@@ -49,8 +49,7 @@ class DerivedTable:
         self.path = f"{self.root}/{name}"
 
     def refresh(self, prices: CleanPriceTable, touched: DataFrame, batch_id: str) -> None:
-        clean = prices.buckets_of(touched)
-        result = self.compute(clean.drop("bucket").repartition("market_id"))
+        result = self.compute(prices.buckets_of(touched))
         bucketed = result.withColumn("bucket", F.pmod(F.xxhash64("market_id"), F.lit(prices.buckets)).cast("int"))
         bucketed = bucketed.unionByName(touched.select("bucket"), allowMissingColumns=True)
         staged = storage.write_and_read(self.spark, bucketed, self.root, f"staging/{self.name}/{batch_id}")
@@ -64,9 +63,7 @@ class DerivedTable:
 def process_batch(prices: CleanPriceTable, derived: list[DerivedTable], batch: DataFrame, batch_id: str) -> None:
     """Apply one micro-batch: upsert the clean prices, then refresh touched buckets."""
     batch = batch.select(*SNAPSHOT_COLUMNS)
-    prices.upsert(batch, batch_id)
-    touched = storage.write_and_read(prices.spark, prices.touched_buckets(batch), prices.root,
-                                     f"touched/{batch_id}")
+    touched = storage.write_and_read(prices.spark, prices.upsert(batch, batch_id), prices.root, f"touched/{batch_id}")
     for table in derived:
         table.refresh(prices, touched, batch_id)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comove.operators.correlation import ewma_correlation, rolling_correlation
 from comove.plans import pipeline
 from comove.plans.ranking import global_rank
+from comove.sources import upsert
 from comove.sources.files import PRICE_FILE_SCHEMA, read_price_files, read_wide_panel, write_wide
 from comove.sources.upsert import CleanPriceTable
 from comove.streaming.maintain import DerivedTable
@@ -100,6 +101,24 @@ def test_interrupted_upsert_is_finished_by_the_next(spark, tmp_path, monkeypatch
     assert [row.price for row in restarted.current().collect()] == [2.0]
 
 
+def test_upsert_leaves_stored_rows_in_place(spark, tmp_path):
+    table = CleanPriceTable(spark, str(tmp_path), buckets=1)
+    table.upsert(_feed(spark, 1.0, 1), "first")
+    files = set((tmp_path / "prices").rglob("*.parquet"))
+    table.upsert(_feed(spark, 2.0, 2).withColumn("asset", F.lit("other")), "second")
+    assert files < set((tmp_path / "prices").rglob("*.parquet"))
+    assert sorted((row.asset, row.price) for row in table.current().collect()) == [("coin", 1.0), ("other", 2.0)]
+
+
+def test_many_upserts_to_a_bucket_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MOST_FOLDERS", 2)
+    table = CleanPriceTable(spark, str(tmp_path), buckets=1)
+    for number, asset in [(4, "coin"), (1, "other"), (3, "coin"), (5, "other")]:
+        table.upsert(_feed(spark, float(number), number).withColumn("asset", F.lit(asset)), f"batch-{number}")
+        assert len(table._folders()[0]) <= 2
+    assert sorted((row.asset, row.price) for row in table.current().collect()) == [("coin", 4.0), ("other", 5.0)]
+
+
 def test_emptied_result_leaves_the_derived_table(spark, tmp_path):
     table = CleanPriceTable(spark, str(tmp_path), buckets=2)
     cheap = DerivedTable(spark, str(tmp_path), "cheap", lambda clean: clean.where("price < 5").select("market_id", "price"))
